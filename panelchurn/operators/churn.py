@@ -39,7 +39,8 @@ def keep_first_churn(features: DataFrame, mode: str = MODE_TRUNCATE, key: str =
     null label are dropped in both modes. Features must be computed before
     this cut so that they still see the full history.
     """
-    first = first_churn_date(key, label, order)
+    with_first = features.withColumn("_first_churn", first_churn_date(key, label, order))
+    first = F.col("_first_churn")
     y, d = F.col(label), F.col(order)
     if mode == MODE_TRUNCATE:
         keep = ((y == 0) & (first.isNull() | (d < first))) | (d == first)
@@ -47,7 +48,7 @@ def keep_first_churn(features: DataFrame, mode: str = MODE_TRUNCATE, key: str =
         keep = (y == 0) | (d == first)
     else:
         raise ValueError(f"unknown mode {mode!r}; use {MODE_TRUNCATE!r} or {MODE_FIRST_POSITIVE!r}")
-    return features.where(keep)
+    return with_first.where(keep).drop("_first_churn")
 
 
 def add_churn_month(kept: DataFrame, key: str = "customer_id") -> DataFrame:

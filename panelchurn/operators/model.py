@@ -92,11 +92,16 @@ class LinearModel:
         """Each feature x becomes z = (x - mean) / scale."""
         return standardize(df, self.features, self.means, self.scales)
 
+    def z(self, feature: str) -> Column:
+        """Standardized value of an imputed feature column."""
+        i = self.features.index(feature)
+        return (F.col(feature).cast("double") - F.lit(float(self.means[i]))) / F.lit(float(self.scales[i]))
+
     def margin(self) -> Column:
-        """Log-odds of churn for a row of standardized features."""
+        """Log-odds of churn for a row of imputed (unstandardized) features."""
         expr = F.lit(self.intercept)
         for f, c in zip(self.features, self.coefficients, strict=True):
-            expr = expr + F.lit(float(c)) * F.col(f)
+            expr = expr + F.lit(float(c)) * self.z(f)
         return expr
 
     def base_value(self) -> float:
@@ -106,27 +111,24 @@ class LinearModel:
         )
 
     def contributions(self) -> dict[str, Column]:
-        """Per-feature SHAP value of a standardized row: coefficient * (z - background mean)."""
+        """Per-feature SHAP value of an imputed row: coefficient * (z - background mean)."""
         return {
-            f: F.lit(float(c)) * (F.col(f) - F.lit(float(b)))
+            f: F.lit(float(c)) * (self.z(f) - F.lit(float(b)))
             for f, c, b in zip(self.features, self.coefficients, self.background_means, strict=True)
         }
 
 
-def score(imputed: DataFrame, model: LinearModel, keep: Sequence[str] = ()) -> DataFrame:
+def score(imputed: DataFrame, model: LinearModel, keep: Sequence = ()) -> DataFrame:
     """Margin and 0/1 prediction of imputed rows; ``keep`` columns pass through."""
-    z = model.standardized(imputed)
-    return z.select(
-        *keep,
-        model.margin().alias("margin"),
-    ).withColumn("predicted_churn", (F.col("margin") > 0).cast("int"))
+    return imputed.select(*keep, model.margin().alias("margin")).withColumn(
+        "predicted_churn", (F.col("margin") > 0).cast("int")
+    )
 
 
-def explain(imputed: DataFrame, model: LinearModel, keep: Sequence[str] = ()) -> DataFrame:
+def explain(imputed: DataFrame, model: LinearModel, keep: Sequence = ()) -> DataFrame:
     """Per-feature contributions and the base value for each imputed row."""
-    z = model.standardized(imputed)
     contrib = model.contributions()
-    return z.select(
+    return imputed.select(
         *keep,
         *[contrib[f].alias(f) for f in model.features],
         F.lit(model.base_value()).alias("shap_expected_value"),
