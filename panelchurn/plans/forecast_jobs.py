@@ -21,7 +21,7 @@ from panelchurn.operators.model import score
 from panelchurn.operators.preprocess import GroupMedians, feature_medians, impute
 from panelchurn.plans import inputs
 from panelchurn.plans.feature_jobs import FEATURE_TABLE_CTE
-from panelchurn.plans.scoring_jobs import current_scores
+from panelchurn.plans.scoring_jobs import SCORE_CURRENT_MONTHS_SQL, current_scores
 from panelchurn.plans.sql_blocks import long_features, scored_long
 from panelchurn.sources import new_run_folder, write_table
 
@@ -122,6 +122,14 @@ def _forecast_sql(stale: bool) -> str:
 FORECAST_FUTURE_MONTHS_SQL = _forecast_sql(stale=False)
 FORECAST_STALE_FEATURES_SQL = _forecast_sql(stale=True)
 
+RUN_INFERENCE_SQL = (
+    "SELECT CAST(customer_id AS VARCHAR) AS customer_id, date, 0 AS horizon, margin, predicted_churn FROM ("
+    + SCORE_CURRENT_MONTHS_SQL
+    + ")\nUNION ALL\nSELECT customer_id, date, horizon, margin, predicted_churn FROM ("
+    + FORECAST_FUTURE_MONTHS_SQL
+    + ")"
+)
+
 FORECAST_RISK_BY_HORIZON_SQL = (
     "WITH f AS (" + FORECAST_FUTURE_MONTHS_SQL + ")"
     + """
