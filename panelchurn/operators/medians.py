@@ -5,9 +5,10 @@ aggregation buffer, so a group of billions of rows would land in one task.
 :func:`exact_medians` instead narrows, per group, a value bracket that is
 proven to contain the middle ranks:
 
-1. One aggregate gives each group's count, range and approximate number of
-   distinct values.
-2. While a bracket still holds many distinct values, a grid of approximate
+1. One aggregate gives each group's count and range. Groups of at most
+   ``direct_rows`` values take Spark's own exact ``median`` in one more
+   pass, since one task can hold them.
+2. For larger groups, while a bracket still holds many values, a grid of approximate
    percentiles (a mergeable sketch, bounded memory) proposes a narrower
    bracket, and an exact count verifies that the middle ranks are inside it.
    A proposal that fails the count is widened, so approximation never
@@ -31,7 +32,9 @@ from pyspark.sql import types as T
 
 from panelchurn.functions import nan_to_null
 
-# Distinct values per group below which ranks are counted directly.
+# Values per group that one task may hold for Spark's exact median.
+DIRECT_ROWS = 5_000_000
+# Values per bracket below which ranks are counted directly.
 FINISH_DISTINCT = 250_000
 # Points of the percentile grid used to narrow a bracket.
 GRID_POINTS = 512
@@ -52,8 +55,9 @@ def _bracket_frame(spark, group_fields, rows, extra_fields) -> DataFrame:
 
 
 def exact_medians(values: DataFrame, group_cols: Sequence[str], value_col: str = "value", *,
-                  finish_distinct: int = FINISH_DISTINCT, grid_points: int = GRID_POINTS,
-                  accuracy: int = SKETCH_ACCURACY, max_groups: int = MAX_GROUPS) -> DataFrame:
+                  direct_rows: int = DIRECT_ROWS, finish_distinct: int = FINISH_DISTINCT,
+                  grid_points: int = GRID_POINTS, accuracy: int = SKETCH_ACCURACY,
+                  max_groups: int = MAX_GROUPS) -> DataFrame:
     """Exact median of ``value_col`` per group, skipping nulls and NaN.
 
     Returns one row per group present in ``values``: the group columns,
@@ -67,12 +71,7 @@ def exact_medians(values: DataFrame, group_cols: Sequence[str], value_col: str =
 
     summary = (
         v.groupBy(*group_cols)
-        .agg(
-            F.count("_v").alias("n"),
-            F.approx_count_distinct("_v", 0.02).alias("nd"),
-            F.min("_v").alias("lo"),
-            F.max("_v").alias("hi"),
-        )
+        .agg(F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
         .limit(max_groups + 1)
         .collect()
     )
@@ -87,25 +86,31 @@ def exact_medians(values: DataFrame, group_cols: Sequence[str], value_col: str =
             "lo": r["lo"],
             "hi": r["hi"],
             "below": 0,
-            "nd": r["nd"],
+            "nd": n,
             "k1": (n - 1) // 2,
             "k2": n // 2,
             "done": n == 0,
         }
 
+    medians: dict = {}
+    small = [k for k, s in state.items() if 0 < s["n"] <= direct_rows]
+    if small:
+        medians.update(_direct(spark, v, group_cols, group_fields, small))
+        for k in small:
+            state[k]["done"] = True
+
     present = v.where(F.col("_v").isNotNull())
-    narrowing = any(s["nd"] > finish_distinct for s in state.values() if not s["done"])
-    if narrowing:
+    large = [k for k, s in state.items() if not s["done"]]
+    if large:
         present = present.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(MAX_ROUNDS):
-            active = [k for k, s in state.items() if not s["done"] and s["nd"] > finish_distinct]
-            if not active:
-                break
-            _narrow(spark, present, group_cols, group_fields, state, active, grid_points, accuracy)
-        medians = _finish(spark, present, group_cols, group_fields, state)
-    finally:
-        if narrowing:
+        try:
+            for _ in range(MAX_ROUNDS):
+                active = [k for k in large if state[k]["nd"] > finish_distinct]
+                if not active:
+                    break
+                _narrow(spark, present, group_cols, group_fields, state, active, grid_points, accuracy)
+            medians.update(_finish(spark, present, group_cols, group_fields, state))
+        finally:
             present.unpersist()
 
     out_rows = []
@@ -118,6 +123,13 @@ def exact_medians(values: DataFrame, group_cols: Sequence[str], value_col: str =
     return spark.createDataFrame(out_rows, schema)
 
 
+def _direct(spark, v, group_cols, group_fields, keys) -> dict:
+    """Spark's exact median for groups whose values fit in one task."""
+    chosen = _bracket_frame(spark, group_fields, [tuple(k) for k in keys], [])
+    rows = v.join(chosen, group_cols).groupBy(*group_cols).agg(F.median("_v").alias("m")).collect()
+    return {_key(r, group_cols): r["m"] for r in rows}
+
+
 def _narrow(spark, present, group_cols, group_fields, state, active, grid_points, accuracy):
     """One round: propose narrower brackets from a percentile grid, then verify."""
     old = _bracket_frame(
@@ -157,7 +169,6 @@ def _narrow(spark, present, group_cols, group_fields, state, active, grid_points
         .agg(
             F.count_if((F.col("_v") >= F.col("_old_lo")) & (F.col("_v") < F.col("_lo"))).alias("skip"),
             F.count_if(within).alias("inside"),
-            F.approx_count_distinct(F.when(within, F.col("_v")), 0.02).alias("nd"),
         )
         .collect()
     )
@@ -167,9 +178,10 @@ def _narrow(spark, present, group_cols, group_fields, state, active, grid_points
         lo, hi = proposals[key]
         below = s["below"] + r["skip"]
         if below <= s["k1"] and below + r["inside"] > s["k2"] and (lo, hi) != (s["lo"], s["hi"]):
-            s.update(lo=lo, hi=hi, below=below, nd=r["nd"])
+            s.update(lo=lo, hi=hi, below=below, nd=r["inside"])
         else:
-            # The sketch missed or made no progress: count ranks directly.
+            # The sketch missed or made no progress (a run of equal values):
+            # rank the bracket's distinct values directly.
             s["nd"] = 0
 
 

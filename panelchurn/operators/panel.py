@@ -74,25 +74,28 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def latest_per_key(valid: DataFrame) -> DataFrame:
-    """One row per (customer_id, date): the line loaded last, ties by record_id.
+def latest_per_key(checked: DataFrame) -> DataFrame:
+    """One row per (customer_id, date): the valid line loaded last, ties by record_id.
 
     The newest line is a correction of earlier ones, and exact copies of a
     line are equal in every column, so they cannot change the winner.
+    Rejected lines take part as nulls inside the aggregate rather than
+    through a filter ahead of it, so each date is parsed once per line; keys
+    that hold only rejected lines are dropped after the aggregate.
     """
-    latest = F.max(
-        F.struct(
-            F.col("loaded_at"),
-            F.col("record_id"),
-            F.col("issuing_value").alias("issuing_date"),
-            F.col("plan_type"),
-            nan_to_null("transaction_amount").alias("transaction_amount"),
-            F.col("churn"),
-        )
-    ).alias("line")
+    line = F.struct(
+        F.col("loaded_at"),
+        F.col("record_id"),
+        F.col("issuing_value").alias("issuing_date"),
+        F.col("plan_type"),
+        nan_to_null("transaction_amount").alias("transaction_amount"),
+        F.col("churn"),
+    )
+    latest = F.max(F.when(F.col("reason").isNull(), line)).alias("line")
     return (
-        valid.groupBy("customer_id", F.col("date_value").alias("date"))
+        checked.groupBy("customer_id", F.col("date_value").alias("date"))
         .agg(latest)
+        .where(F.col("line").isNotNull())
         .select(
             "customer_id",
             "date",
@@ -108,23 +111,24 @@ def latest_per_key(valid: DataFrame) -> DataFrame:
 
 def clean_panel(raw: DataFrame) -> DataFrame:
     """Raw feed to one current, typed row per customer and month."""
-    return latest_per_key(valid_rows(check_rows(raw)))
+    return latest_per_key(check_rows(raw))
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
-    """Customer-months delivered as two or more distinct lines.
+    """Customer-months delivered as two or more distinct valid lines.
 
     Exact copies share a record id, so distinct lines are distinct record ids.
     ``distinct_amounts`` ignores null and NaN amounts.
     """
-    valid = valid_rows(check_rows(raw))
+    checked = check_rows(raw)
+    valid = F.col("reason").isNull()
     return (
-        valid.groupBy("customer_id", F.col("date_value").alias("date"))
+        checked.groupBy("customer_id", F.col("date_value").alias("date"))
         .agg(
-            F.count_distinct("record_id").alias("lines"),
-            F.count_distinct(nan_to_null("transaction_amount")).alias("distinct_amounts"),
-            F.min("loaded_at").alias("first_loaded"),
-            F.max("loaded_at").alias("last_loaded"),
+            F.count_distinct(F.when(valid, F.col("record_id"))).alias("lines"),
+            F.count_distinct(F.when(valid, nan_to_null("transaction_amount"))).alias("distinct_amounts"),
+            F.min(F.when(valid, F.col("loaded_at"))).alias("first_loaded"),
+            F.max(F.when(valid, F.col("loaded_at"))).alias("last_loaded"),
         )
         .where(F.col("lines") >= 2)
     )
@@ -137,15 +141,16 @@ def late_loads(raw: DataFrame) -> DataFrame:
     loaded on or after the first day of the month after that. The delay counts
     whole days from the first day after month M.
     """
-    valid = valid_rows(check_rows(raw))
+    checked = check_rows(raw)
     due = F.add_months(month_start("date_value"), 1)
-    per_line = valid.groupBy(month_start("date_value").alias("month_start"), "record_id").agg(
+    per_line = checked.groupBy(month_start("date_value").alias("month_start"), "record_id").agg(
+        F.max(F.col("reason").isNull().cast("int")).alias("valid"),
         F.max(
             (F.col("loaded_at") >= F.add_months(due, 1).cast("timestamp_ntz")).cast("int")
         ).alias("late"),
         F.max(F.date_diff(F.to_date("loaded_at"), due)).alias("delay_days"),
     )
-    return per_line.groupBy("month_start").agg(
+    return per_line.where(F.col("valid") == 1).groupBy("month_start").agg(
         F.count("*").alias("lines"),
         F.sum("late").cast("bigint").alias("late_lines"),
         F.max("delay_days").cast("int").alias("max_delay_days"),

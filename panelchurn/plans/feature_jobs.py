@@ -110,7 +110,7 @@ def build_feature_table(spark: SparkSession, folder: str, output_path: str | Non
         panel.rejected_rows(checked).drop("date_value", "issuing_value"),
         quarantine_path or os.path.join(run, "quarantine"),
     )
-    table = features.build_features(panel.latest_per_key(panel.valid_rows(checked)),
+    table = features.build_features(panel.latest_per_key(checked),
                                     inputs.clean_index(spark, folder))
     return write_table(table, output_path or os.path.join(run, "features"))
 

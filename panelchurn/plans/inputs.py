@@ -1,10 +1,14 @@
 """Building the shared intermediate tables of the jobs from a folder of inputs.
 
-Each builder is lazy: it returns a DataFrame plan, and Spark runs it only when
-a job writes or collects the result. Jobs that read an intermediate several
-times cut its lineage with ``checkpoint()`` into the session's shared
-checkpoint folder, so a lost executor recomputes from stored rows, not from
-the raw feed.
+The ``*_plan`` builders are lazy: they return a DataFrame plan from the raw
+tables. Jobs use the shared versions (``clean_panel``, ``feature_table``,
+``design``): within one Spark application each is built once per input
+folder and stored with ``checkpoint()`` in the session's shared checkpoint
+folder, the way a pipeline materializes its feature table once for many
+downstream jobs. A stored table is reused only while the input files keep
+their paths, sizes and modification times, so a new delivery is picked up.
+Stored rows also cut the lineage: a lost executor recomputes from them, not
+from the raw feed.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from panelchurn.sources import (
     table_path,
 )
 
+_SHARED: dict = {}
+
 
 def raw_panel(spark: SparkSession, folder: str) -> DataFrame:
     return read_panel(spark, table_path(folder, PANEL_TABLE))
@@ -38,7 +44,39 @@ def saved_model(spark: SparkSession, folder: str) -> LinearModel:
     return LinearModel.from_params(read_model_params(spark, table_path(folder, MODEL_TABLE)))
 
 
-def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and continue from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _fingerprint(spark: SparkSession, paths) -> tuple:
+    """(path, size, modification time) of every file under ``paths``, via Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append((p, -1, -1))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(entries))
+
+
+def _shared(spark: SparkSession, folder: str, name: str, build, tables) -> DataFrame:
+    paths = [table_path(folder, t) for t in tables]
+    key = (spark.sparkContext.applicationId, name, folder, _fingerprint(spark, paths))
+    if key not in _SHARED:
+        _SHARED[key] = stored(build())
+    return _SHARED[key]
+
+
+def clean_panel_plan(spark: SparkSession, folder: str) -> DataFrame:
     return panel.clean_panel(raw_panel(spark, folder))
 
 
@@ -46,8 +84,22 @@ def clean_index(spark: SparkSession, folder: str) -> DataFrame:
     return price_index.clean_price_index(raw_index(spark, folder))
 
 
+def feature_table_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return features.build_features(clean_panel_plan(spark, folder), clean_index(spark, folder))
+
+
+def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean panel of a folder, stored once per application."""
+    return _shared(spark, folder, "clean_panel", lambda: clean_panel_plan(spark, folder), [PANEL_TABLE])
+
+
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    return features.build_features(clean_panel(spark, folder), clean_index(spark, folder))
+    """The feature table of a folder, stored once per application."""
+    return _shared(
+        spark, folder, "feature_table",
+        lambda: features.build_features(clean_panel(spark, folder), clean_index(spark, folder)),
+        [PANEL_TABLE, INDEX_TABLE],
+    )
 
 
 def split_rows(spark: SparkSession, folder: str, mode: str = churn.MODE_TRUNCATE) -> DataFrame:
@@ -56,11 +108,8 @@ def split_rows(spark: SparkSession, folder: str, mode: str = churn.MODE_TRUNCATE
 
 
 def design(spark: SparkSession, folder: str) -> DataFrame:
-    """The design matrix of both splits."""
-    return churn.design_matrix(split_rows(spark, folder))
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and continue from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The design matrix of both splits, stored once per application."""
+    return _shared(
+        spark, folder, "design", lambda: churn.design_matrix(split_rows(spark, folder)),
+        [PANEL_TABLE, INDEX_TABLE],
+    )

@@ -137,10 +137,8 @@ def cohort_churn_by_issue_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_amount_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per statement month: rows, missing and negative amounts, median and mean spend."""
-    panel = inputs.stored(
-        inputs.clean_panel(spark, folder).select(
-            month_start("date").alias("month_start"), "transaction_amount"
-        )
+    panel = inputs.clean_panel(spark, folder).select(
+        month_start("date").alias("month_start"), "transaction_amount"
     )
     counts = panel.groupBy("month_start").agg(
         F.count("*").alias("rows"),

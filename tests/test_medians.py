@@ -18,8 +18,8 @@ def _expected(values):
     return (len(present), float(np.median(present)) if present else None)
 
 
-@pytest.mark.parametrize("finish_distinct", [250_000, 20])
-def test_exact_medians_match_numpy(spark, finish_distinct):
+@pytest.mark.parametrize("direct_rows, finish_distinct", [(5_000_000, 250_000), (0, 20), (0, 250_000)])
+def test_exact_medians_match_numpy(spark, direct_rows, finish_distinct):
     rng = np.random.default_rng(7)
     groups = {
         "even": [1.0, 2.0, 3.0, 10.0],
@@ -30,8 +30,8 @@ def test_exact_medians_match_numpy(spark, finish_distinct):
         "nulls": [None, None],
         "one": [42.0],
     }
-    out = exact_medians(_frame(spark, groups), ["g"], finish_distinct=finish_distinct, grid_points=64,
-                        accuracy=500)
+    out = exact_medians(_frame(spark, groups), ["g"], direct_rows=direct_rows,
+                        finish_distinct=finish_distinct, grid_points=64, accuracy=500)
     got = {r["g"]: (r["non_null"], r["median"]) for r in out.collect()}
     for g, values in groups.items():
         n, med = _expected(values)

@@ -14,7 +14,7 @@ def plan_text(df) -> str:
 
 
 def test_feature_table_plan(spark, small_folder):
-    text = plan_text(inputs.feature_table(spark, small_folder))
+    text = plan_text(inputs.feature_table_plan(spark, small_folder))
     assert not any(node in text for node in PYTHON_NODES)
     assert "SinglePartition" not in text
     # The index is broadcast; the panel is shuffled once by key and once by customer.
@@ -33,7 +33,8 @@ def test_scoring_is_a_projection(spark, small_folder):
     assert "model_params" not in text
 
 
-def test_forecast_reuses_the_feature_windows(spark, small_folder):
+def test_forecast_lags_need_one_shuffle(spark, small_folder):
+    # Future features come from the snapshot's own lags: one window pass over the feature table.
     snapshot = forecast_jobs._snapshot_with_lags(spark, small_folder)
     text = plan_text(snapshot)
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id#\d+L?, \d+\)", text)) == 1
