@@ -68,14 +68,23 @@ def _fingerprint(spark: SparkSession, paths) -> tuple:
     return tuple(sorted(entries))
 
 
-def _shared(spark: SparkSession, folder: str, name: str, build, tables) -> DataFrame:
+def shared(spark: SparkSession, folder: str, name: str, build, tables=(PANEL_TABLE, INDEX_TABLE),
+           store: bool = True):
+    """The result of ``build()`` for this application and folder, built on first use.
+
+    DataFrames are stored with ``checkpoint()``; with ``store=False`` the
+    value (for example a fitted model's parameters) is kept as built. The key
+    includes the input files' fingerprint, so changed inputs rebuild it.
+    """
     paths = [table_path(folder, t) for t in tables]
     key = (spark.sparkContext.applicationId, name, folder, _fingerprint(spark, paths))
     if key not in _SHARED:
-        _SHARED[key] = stored(build())
+        value = build()
+        _SHARED[key] = stored(value) if store else value
     return _SHARED[key]
 
 
+
 def clean_panel_plan(spark: SparkSession, folder: str) -> DataFrame:
     return panel.clean_panel(raw_panel(spark, folder))
 
@@ -90,12 +99,12 @@ def feature_table_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The clean panel of a folder, stored once per application."""
-    return _shared(spark, folder, "clean_panel", lambda: clean_panel_plan(spark, folder), [PANEL_TABLE])
+    return shared(spark, folder, "clean_panel", lambda: clean_panel_plan(spark, folder), [PANEL_TABLE])
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of a folder, stored once per application."""
-    return _shared(
+    return shared(
         spark, folder, "feature_table",
         lambda: features.build_features(clean_panel(spark, folder), clean_index(spark, folder)),
         [PANEL_TABLE, INDEX_TABLE],
@@ -109,7 +118,7 @@ def split_rows(spark: SparkSession, folder: str, mode: str = churn.MODE_TRUNCATE
 
 def design(spark: SparkSession, folder: str) -> DataFrame:
     """The design matrix of both splits, stored once per application."""
-    return _shared(
+    return shared(
         spark, folder, "design", lambda: churn.design_matrix(split_rows(spark, folder)),
         [PANEL_TABLE, INDEX_TABLE],
     )
