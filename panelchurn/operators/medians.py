@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from panelchurn.functions import nan_to_null
 
 # Values per group that one task may hold for Spark's exact median.
-DIRECT_ROWS = 5_000_000
+DIRECT_ROWS = 1_000_000
 # Values per bracket below which ranks are counted directly.
 FINISH_DISTINCT = 250_000
 # Points of the percentile grid used to narrow a bracket.

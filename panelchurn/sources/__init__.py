@@ -15,8 +15,11 @@ from panelchurn.sources.tables import (
     MODEL_TABLE,
     PANEL_SCHEMA,
     PANEL_TABLE,
+    read_csv_by_name,
     read_inputs,
     read_model_params,
+    read_panel_csv,
+    read_price_index_csv,
     read_panel,
     read_price_index,
     table_path,
@@ -32,8 +35,11 @@ __all__ = [
     "checkpoint_root",
     "ensure_checkpoint_dir",
     "new_run_folder",
+    "read_csv_by_name",
     "read_inputs",
     "read_model_params",
+    "read_panel_csv",
+    "read_price_index_csv",
     "read_panel",
     "read_price_index",
     "read_table",

@@ -23,9 +23,24 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
+# Marker for a missing value in CSV files, so that empty text and null stay apart.
+CSV_NULL = "\\N"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header line, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as CSV files with a header line, replacing earlier output.
+
+    Nulls are written as ``\\N`` and empty text as ``""``; white space around
+    text is kept, since it can matter (``" Basic"`` is not a known plan).
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_json_document(df: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PANEL_TABLE = "customer_months"
@@ -73,6 +74,51 @@ def read_model_params(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(path)
 
 
+# Header names of a price index CSV export, and the column each one becomes.
+INDEX_CSV_NAMES = {"Series ID": "series_id", "Year": "year", "Period": "period", "Label": "label",
+                   "Value": "value"}
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType,
+                     renames: dict[str, str] | None = None, null_value: str = "\\N") -> DataFrame:
+    """Read a CSV file with a header, binding columns by name rather than position.
+
+    Every column is read as text and cast to its declared type; a declared
+    column missing from the file is null, and unknown columns are dropped.
+    Dates and other text stay text for the cleaning steps to validate. A
+    field equal to ``null_value`` is null; an empty field is empty text,
+    which casts to null for numbers.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    for old, new in (renames or {}).items():
+        if old in raw.columns:
+            raw = raw.withColumnRenamed(old, new)
+    return raw.select(
+        *[
+            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in raw.columns
+             else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The monthly customer feed from CSV files."""
+    return read_csv_by_name(spark, path, PANEL_SCHEMA)
+
+
+def read_price_index_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A price index CSV export (``Series ID, Year, Period, Label, Value``)."""
+    return read_csv_by_name(spark, path, INDEX_SCHEMA, INDEX_CSV_NAMES)
+
+
 def read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The panel feed and the price index feed from one folder."""
     return (
