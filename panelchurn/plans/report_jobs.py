@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from panelchurn.functions import month_start, safe_ratio
 from panelchurn.operators.medians import exact_medians
 from panelchurn.plans import inputs
-from panelchurn.plans.cleaning import CLEAN_PANEL_CTE
+from panelchurn.functions import encode_plan
+from panelchurn.operators import panel as panel_ops
+from panelchurn.plans.cleaning import CHECKED_LINES_CTE, CLEAN_PANEL_CTE
 
 # Reference SQL (DuckDB dialect) for the reports.
 MONTHLY_CHURN_RATE_SQL = (
@@ -59,6 +61,29 @@ SELECT CAST(issue_year AS INTEGER) AS issue_year, count(*) AS customers,
 FROM per GROUP BY issue_year"""
 )
 
+CHURN_RATE_BY_PLAN_SQL = (
+    "WITH" + CLEAN_PANEL_CTE
+    + """,
+coded AS (
+  SELECT *, CASE plan_type WHEN 'Basic' THEN 1 WHEN 'Standard' THEN 2 WHEN 'Premium' THEN 3 END AS plan_code,
+         min(date) FILTER (WHERE churn = 1) OVER (PARTITION BY customer_id) AS first_churn_date
+  FROM clean_panel)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, plan_code,
+       count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) FILTER (WHERE date = first_churn_date) AS first_churns,
+       count(DISTINCT customer_id) FILTER (WHERE date = first_churn_date) / count(DISTINCT customer_id)
+         AS churn_rate
+FROM coded GROUP BY 1, 2"""
+)
+
+REJECTION_SUMMARY_SQL = (
+    "WITH" + CHECKED_LINES_CTE
+    + """
+SELECT reason, count(*) AS lines, count(DISTINCT record_id) AS distinct_lines,
+       count(*) / (SELECT count(*) FROM checked_lines) AS share
+FROM checked_lines WHERE reason IS NOT NULL GROUP BY reason"""
+)
+
 MONTHLY_AMOUNT_PROFILE_SQL = (
     "WITH" + CLEAN_PANEL_CTE
     + """
@@ -152,3 +177,34 @@ def monthly_amount_profile(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(F.broadcast(medians), "month_start").select(
         "month_start", "rows", "null_amounts", "negative_amounts", "median_amount", "mean_amount"
     )
+
+
+def churn_rate_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and plan code: active customers, first-time churners and their share.
+
+    A churner counts under the plan of its first churn row; a plan text that
+    is not a known tier counts under a null code.
+    """
+    panel = inputs.clean_panel(spark, folder)
+    first = F.min(F.when(F.col("churn") == 1, F.col("date"))).over(Window.partitionBy("customer_id"))
+    coded = panel.select(
+        "customer_id", "date",
+        encode_plan("plan_type").cast("int").alias("plan_code"),
+        (F.col("date") == first).alias("first_churn"),
+    )
+    counts = coded.groupBy(month_start("date").alias("month_start"), "plan_code").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct(F.when(F.col("first_churn"), F.col("customer_id"))).alias("first_churns"),
+    )
+    return counts.withColumn("churn_rate", F.col("first_churns") / F.col("customers"))
+
+
+def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected feed lines per reason: lines, distinct lines and share of all lines."""
+    checked = panel_ops.check_rows(inputs.raw_panel(spark, folder))
+    per_reason = checked.groupBy("reason").agg(
+        F.count("*").alias("lines"), F.count_distinct("record_id").alias("distinct_lines")
+    )
+    # One row per reason plus the valid lines: a handful of rows.
+    total = F.sum("lines").over(Window.partitionBy())
+    return per_reason.withColumn("share", F.col("lines") / total).where(F.col("reason").isNotNull())
