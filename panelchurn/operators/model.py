@@ -9,6 +9,7 @@ also a projection.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from panelchurn.functions import safe_ratio
 from panelchurn.operators.features import MODEL_FEATURES
 from panelchurn.operators.preprocess import standardize
 
+ROWS_PER_FIT_PARTITION = 100_000
+
 PARAM_COLUMNS = (
     "position", "feature", "median", "mean", "scale", "coefficient", "background_mean", "intercept",
 )
@@ -195,10 +198,16 @@ def fit_logistic(standardized: DataFrame, weights: DataFrame, features: Sequence
     from pyspark.ml.feature import VectorAssembler
 
     weighted = standardized.join(F.broadcast(weights.select(label, "weight")), label)
-    total_weight = weighted.agg(F.sum("weight")).first()[0]
+    totals = weighted.agg(F.sum("weight").alias("w"), F.count("*").alias("n")).first()
+    total_weight = totals["w"]
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
         weighted.select(*features, F.col(label).cast("double").alias("_label"), "weight")
     )
+    # Each iteration is one pass over the partitions; about 100k rows per partition
+    # keeps the per-task work worth its scheduling at any size.
+    parts = max(1, math.ceil(totals["n"] / ROWS_PER_FIT_PARTITION))
+    if assembled.rdd.getNumPartitions() > parts:
+        assembled = assembled.coalesce(parts)
     lr = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
