@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the panel, feature and score tables current."""
