@@ -49,3 +49,21 @@ def test_approx_median_rank_is_close(spark):
     rank = sum(v < got["median"] for v in values)
     assert got["median"] in set(values)
     assert abs(rank - len(values) / 2) <= 0.01 * len(values)
+
+
+def test_approx_feature_medians_rank_bound(spark, small_folder):
+    from panelchurn.plans.preprocess_jobs import approx_feature_medians
+    from panelchurn.plans.sql_blocks import DESIGN_LONG_CTE
+    from tests.conftest import reference_rows
+
+    _, values = reference_rows(
+        small_folder, "WITH" + DESIGN_LONG_CTE + " SELECT split, position, value FROM design_long"
+    )
+    for r in approx_feature_medians(spark, small_folder).collect():
+        present = [v for s, p, v in values if s == r["split"] and p == r["position"] and v is not None]
+        assert r["non_null"] == len(present)
+        below = sum(v < r["median"] for v in present)
+        equal = sum(v == r["median"] for v in present)
+        n = len(present)
+        assert equal > 0
+        assert below - 0.01 * n <= n / 2 <= below + equal + 0.01 * n
