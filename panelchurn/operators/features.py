@@ -3,8 +3,9 @@
 Window frames count rows, not calendar months: a gap in a customer's history
 is bridged, and a customer's first rows simply have fewer predecessors. Every
 window is partitioned by customer, so one shuffle and one sort by
-(customer_id, date) serve all nine window columns, and later per-customer
-windows (first churn, last kept month) reuse the same partitioning.
+(customer_id, date) serve all nine window columns; per-customer windows
+planned on top of them (first churn, last kept month) reuse that
+partitioning.
 """
 
 from __future__ import annotations
