@@ -100,3 +100,29 @@ def test_missing_index_month_gives_null(spark):
     index = spark.createDataFrame([("S", 2023, 2, 7.0)], "series_id string, year int, month int, value double")
     got = {r["date"]: r["cpi"] for r in features.build_features(panel, index).collect()}
     assert got == {D(2023, 1, 1): None, D(2023, 2, 1): 7.0}
+
+
+def _index(spark):
+    return spark.createDataFrame(
+        [("S", 2023, m, 300.0 + m) for m in range(1, 13)], "series_id string, year int, month int, value double"
+    )
+
+
+def test_editing_one_customer_leaves_others_alone(spark):
+    panel = spark.createDataFrame(ROWS, SCHEMA)
+    edited = spark.createDataFrame(
+        [(r[0], r[1], r[2], (r[3] or 0.0) + 1000.0, r[4], r[5]) if r[0] == "A" else r for r in ROWS], SCHEMA
+    )
+    before = {tuple(r) for r in features.build_features(panel, _index(spark)).where("customer_id = 'B'").collect()}
+    after = {tuple(r) for r in features.build_features(edited, _index(spark)).where("customer_id = 'B'").collect()}
+    assert before == after and len(before) == 2
+
+
+def test_features_ignore_partitioning(spark, small_folder):
+    from panelchurn.plans import inputs
+
+    panel = inputs.clean_panel_plan(spark, small_folder)
+    index = inputs.clean_index(spark, small_folder)
+    one = features.build_features(panel.repartition(1), index).collect()
+    many = features.build_features(panel.repartition(11, "date"), index).collect()
+    assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
