@@ -79,3 +79,39 @@ def test_nan_to_null_and_safe_ratio(spark):
     got = df.select(nan_to_null("x").alias("x"), safe_ratio("a", "b").alias("r")).collect()
     assert [(r["x"], r["r"]) for r in got] == [(None, 0.0), (2.0, 0.75), (None, 0.0)]
     assert df.select(F.avg(nan_to_null("x"))).first()[0] == 2.0
+
+
+def _python_rule(text):
+    """The date rule in plain Python: Y{4}-M{1,2}-D{1,2}, a real calendar day, nothing else."""
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        return None
+    y, m, d = (int(p) for p in text.split("-"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+def test_parse_ymd_agrees_with_the_rule_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    digits = st.text(alphabet="0123456789", min_size=0, max_size=5)
+    pieces = st.tuples(digits, st.sampled_from(["-", "/", " -", ""]), digits, st.sampled_from(["-", "/"]),
+                       digits, st.sampled_from(["", " ", "x"]))
+    texts = st.lists(pieces.map(lambda p: "".join(p)), min_size=50, max_size=50)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(texts)
+    def check(values):
+        # Made-up date-like strings, most of them malformed on purpose.
+        # Year 0 is a proleptic date in Spark but outside Python's date range: leave it out.
+        values = [v for v in values if not v.startswith("0000")]
+        values += ["1999-2-28", "2000-02-29", "1900-02-29", "2023-4-31"]
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        got = [r["d"] for r in df.select(parse_ymd("s").alias("d")).collect()]
+        assert got == [_python_rule(v) for v in values]
+
+    check()
