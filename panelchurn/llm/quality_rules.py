@@ -32,6 +32,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: Trees of a forest and rows in each tree's subsample; together they bound the rows a fit reads.
 TREES = 200
 SUBSAMPLE = 256
+#: To lose a share of the good texts is as bad as to keep this many times that share of the bad ones.
+GOOD_WEIGHT = 4
 
 
 def text_counts(text: bytes | None) -> tuple[int, ...]:
@@ -210,8 +212,8 @@ def anomaly_score(spark: SparkSession, forest: IsolationForest | None, counts: C
 def calibrate(scored: DataFrame, label: str) -> float:
     """The score that best separates label 1 (good) from label 0.
 
-    It maximizes the sum of the share of good rows at or below it and of bad
-    rows above it, and lies midway between the scores that it parts. The scores are counted in steps of 0.001, so the driver
+    It maximizes the share of bad rows above it less ``GOOD_WEIGHT`` times the
+    share of good rows above it, and lies midway between the scores that it parts. The scores are counted in steps of 0.001, so the driver
     gets at most a thousand rows. Infinity if either label is missing.
     """
     steps = (
@@ -222,6 +224,6 @@ def calibrate(scored: DataFrame, label: str) -> float:
     )
     if not len(steps) or not steps["good"].sum() or not steps["bad"].sum():
         return float("inf")
-    gain = steps["good"].cumsum() / steps["good"].sum() - steps["bad"].cumsum() / steps["bad"].sum()
+    gain = GOOD_WEIGHT * steps["good"].cumsum() / steps["good"].sum() - steps["bad"].cumsum() / steps["bad"].sum()
     best = gain.idxmax()
     return float(steps["score"].iloc[best : best + 2].mean())

@@ -14,6 +14,16 @@ def sentence(rng: random.Random, words: int) -> str:
     return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(words))
 
 
+def prose(rng: random.Random, words: int) -> str:
+    """Sentences with capital letters, commas and full stops."""
+    parts = []
+    while words > 0:
+        size = rng.randint(4, 12)
+        parts.append(sentence(rng, size).replace(" ", ", ", rng.random() < 0.4).capitalize() + ".")
+        words -= size
+    return " ".join(parts)
+
+
 @pytest.fixture(scope="session")
 def texts() -> list[tuple[int, str | None]]:
     """(doc_id, text), made up for the tests: copies, near copies, shared lines, empty and very long texts."""

@@ -5,17 +5,17 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from tests.llm.conftest import COMMON, sentence
+from tests.llm.conftest import COMMON, prose, sentence
 
 
 def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     rng = random.Random(6)
-    item = sentence(rng, 20)
-    clean = {i: sentence(rng, 120) for i in range(400)}
-    shared = {500 + i: f"{sentence(rng, 60)}\n{COMMON}\n{sentence(rng, 60)}" for i in range(8)}
+    item = prose(rng, 20)
+    clean = {i: prose(rng, 120) for i in range(400)}
+    shared = {500 + i: f"{prose(rng, 60)}\n{COMMON}\n{prose(rng, 60)}" for i in range(8)}
     dropped = {600 + i: clean[i] for i in range(5)}
-    dropped |= {620 + i: " ".join(w + "###" for w in sentence(rng, 90).split()) for i in range(60)}
-    dropped |= {700: sentence(rng, 60) + " " + item + " " + sentence(rng, 60), 701: None, 702: "", 703: "too short"}
+    dropped |= {620 + i: " ".join(w + "###" for w in prose(rng, 90).split()) for i in range(60)}
+    dropped |= {700: prose(rng, 60) + " " + item + " " + prose(rng, 60), 701: None, 702: "", 703: "too short"}
     rows = list((clean | shared | dropped).items())
     docs = spark.createDataFrame([(i, t, "en", "made", len(t or "")) for i, t in rows],
                                  "doc_id long, text string, lang string, source string, n_chars long")
@@ -28,7 +28,8 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert not set(got) & set(dropped)
     # The forest may err on a few texts.
-    assert len((set(clean) | set(shared)) - set(got)) <= 0.02 * len(clean)
+    lost = (set(clean) | set(shared)) - set(got)
+    assert len(lost) <= 0.02 * len(clean), len(lost)
     assert all(r.decodes and r.n_tokens == len(r.tokens) for r in got.values())
     for i in set(got) & set(shared):
         assert got[i].n_chars == len(shared[i]) - (i < 507) * (len(COMMON) + 1)
