@@ -188,12 +188,12 @@ def fit_rules(stats: DataFrame, labels: DataFrame, by: str = "doc_id", label: st
 
 
 def fit_forest(stats: DataFrame, by: str = "doc_id", trees: int = TREES, subsample: int = SUBSAMPLE) -> IsolationForest | None:
-    """A forest over ``trees * subsample`` rows of ``stats``, drawn by the hash of ``by``; None if there are none."""
-    sample = (
-        stats.select("rule_counts.*", F.xxhash64(by).alias("draw"))
-        .orderBy("draw", *COUNTS).limit(trees * subsample).toPandas()
-    )
-    return IsolationForest.fit(shares(sample), trees, subsample) if len(sample) else None
+    """A forest over about ``trees * subsample`` rows of ``stats``, drawn by the hash of ``by``; None if there are none."""
+    share = min(1.0, trees * subsample / max(stats.count(), 1))
+    draw = F.xxhash64(by, "rule_counts")
+    sample = stats.select("rule_counts.*", draw.alias("draw")).where(F.pmod(draw, F.lit(2**40)) <= int(share * 2**40)).toPandas()
+    rows = shares(sample.sort_values(["draw", *COUNTS]))
+    return IsolationForest.fit(rows, trees, subsample) if len(rows) else None
 
 
 def anomaly_score(spark: SparkSession, forest: IsolationForest | None, counts: Column) -> Column:

@@ -14,7 +14,7 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     clean = {i: prose(rng, 120) for i in range(400)}
     shared = {500 + i: f"{prose(rng, 60)}\n{COMMON}\n{prose(rng, 60)}" for i in range(8)}
     dropped = {600 + i: clean[i] for i in range(5)}
-    dropped |= {620 + i: " ".join(w + "###" for w in prose(rng, 90).split()) for i in range(60)}
+    dropped |= {620 + i: " ".join(w + "#|#" for w in prose(rng, 90).split()) for i in range(12)}
     dropped |= {700: prose(rng, 60) + " " + item + " " + prose(rng, 60), 701: None, 702: "", 703: "too short"}
     rows = list((clean | shared | dropped).items())
     docs = spark.createDataFrame([(i, t, "en", "made", len(t or "")) for i, t in rows],

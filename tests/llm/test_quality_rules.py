@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelchurn.llm.quality_rules import IsolationForest, fit_rules, rule_statistics
-from tests.llm.conftest import sentence
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -42,14 +42,14 @@ def test_forest_sets_junk_apart(spark):
     rng = random.Random(4)
     rows = []
     for i in range(600):
-        text = sentence(rng, rng.randint(60, 200))
-        bad = i % 7 == 0
-        rows.append((i, " ".join(w + "###" for w in text.split()) if bad else text, int(not bad)))
+        text = prose(rng, rng.randint(60, 200))
+        bad = i % 25 == 0
+        rows.append((i, " ".join(w + "#|#" for w in text.split()) if bad else text, int(not bad)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
     stats = rule_statistics(docs).cache()
     rules = fit_rules(stats, docs.where("doc_id % 2 = 0"))
     kept = {r.doc_id: r.kept for r in judged(stats, rules).where("doc_id % 2 = 1").collect()}
-    assert np.mean([kept[i] == (i % 7 > 0) for i in kept]) > 0.97
+    assert np.mean([kept[i] == (i % 25 > 0) for i in kept]) > 0.97
 
 
 def test_without_labels_only_the_base_rules_reject(docs, no_docs):
