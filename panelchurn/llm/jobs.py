@@ -9,11 +9,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelchurn.llm import bpe, decontaminate, line_dedup, quality_rules, simhash
+from panelchurn.llm import (
+    bpe,
+    decontaminate,
+    license_scan,
+    line_dedup,
+    quality_rules,
+    quality_votes,
+    secret_scan,
+    simhash,
+    suffix_lm,
+    url_filter,
+)
 from panelchurn.sources import table_path
 from panelchurn.sources.storage import ensure_checkpoint_dir
 
 
+#: Verdicts for parts of the web: host and path start.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Score from which a text counts as good.
+GOOD_SCORE = 0.3
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
@@ -72,3 +89,39 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
     return kept.select("doc_id", "line_dedup.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule that decides it, if any."""
+    return url_filter.judge_urls(read(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def document_quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learnt from the labelled ones outside the held-out fold."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    voters = quality_votes.fit_voters(docs, labels.where(fold() != 0))
+    scored = docs.select("doc_id", (fold() == 0).alias("held_out"), quality_votes.quality_score(spark, voters, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document, learnt from the documents outside the held-out fold."""
+    return suffix_lm.score_texts(read(spark, folder, "documents"), fold() == 1)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences whose notice or text stands in a document, with the share of its wording found."""
+    return license_scan.find_licenses(read(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of likely secrets in each document, with counts by kind and a digest of those that patterns find."""
+    found = secret_scan.find_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+    of_kind = [
+        F.size(F.filter("secrets", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}")
+        for k, kind in enumerate(secret_scan.KINDS)
+    ]
+    base = F.filter("secrets", lambda s: s["rank"] < len(secret_scan.BASE_KINDS))
+    return found.select(
+        "doc_id", *of_kind, F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"))
