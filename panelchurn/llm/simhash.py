@@ -99,8 +99,7 @@ def bucket_links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
 
 def fingerprint_links(prints: DataFrame, radius: int = 3, bucket: int = BUCKET) -> DataFrame:
     """Links ``a``, ``b`` that connect all of the distinct ``fingerprint`` values within ``radius`` bits."""
-    spark = prints.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(prints.sparkSession)
 
     @F.arrow_udf(ArrayType(StructType([StructField("a", LongType()), StructField("b", LongType())])))
     def links(groups: pa.Array) -> pa.Array:
@@ -111,10 +110,11 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, bucket: int = BUCKET)
     todo = prints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     found = []
     while masks:
-        tables = spark.createDataFrame(
-            [(_signed(m), _signed(finer)) for m, all_finer in masks.items() for finer in all_finer], "mask long, finer long")
-        members = todo.join(F.broadcast(tables), "mask").select(
-            F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bucket"), "fingerprint")
+        finer = F.create_map(*(
+            part for mask, own in masks.items()
+            for part in (F.lit(_signed(mask)), F.array(*(F.lit(_signed(m)) for m in own)))))
+        members = todo.select("fingerprint", F.explode(F.element_at(finer, F.col("mask"))).alias("mask")).select(
+            "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bucket"), "fingerprint")
         sizes = members.groupBy("mask", "bucket").count().where(F.col("count") > 1).checkpoint()
         large = sizes.where(F.col("count") > bucket)
         small = members.join(sizes.where(F.col("count") <= bucket), ["mask", "bucket"], "left_semi")
