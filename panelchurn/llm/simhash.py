@@ -98,7 +98,12 @@ def bucket_links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
 
 
 def fingerprint_links(prints: DataFrame, radius: int = 3, bucket: int = BUCKET) -> DataFrame:
-    """Links ``a``, ``b`` that connect all of the distinct ``fingerprint`` values within ``radius`` bits."""
+    """Links ``a``, ``b`` that connect all of the distinct ``fingerprint`` values within ``radius`` bits.
+
+    Once fewer than ``2 ** radius`` bits are free, further tables need not split
+    a bucket; it then has fewer than ``2 ** 2 ** radius`` fingerprints, the least value of ``bucket``.
+    """
+    bucket = max(bucket, 2 ** 2**radius)
     ensure_checkpoint_dir(prints.sparkSession)
 
     @F.arrow_udf(ArrayType(StructType([StructField("a", LongType()), StructField("b", LongType())])))
@@ -110,11 +115,13 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, bucket: int = BUCKET)
     todo = prints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     found = []
     while masks:
-        finer = F.create_map(*(
-            part for mask, own in masks.items()
-            for part in (F.lit(_signed(mask)), F.array(*(F.lit(_signed(m)) for m in own)))))
-        members = todo.select("fingerprint", F.explode(F.element_at(finer, F.col("mask"))).alias("mask")).select(
-            "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bucket"), "fingerprint")
+        if 0 in masks:
+            wider = todo.withColumn("finer", F.explode(F.array(*(F.lit(_signed(m)) for m in masks[0]))))
+        else:
+            tables = [(_signed(m), _signed(finer)) for m, own in masks.items() for finer in own]
+            wider = todo.join(F.broadcast(prints.sparkSession.createDataFrame(tables, "mask long, finer long")), "mask")
+        members = wider.select(
+            F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bucket"), "fingerprint")
         sizes = members.groupBy("mask", "bucket").count().where(F.col("count") > 1).checkpoint()
         large = sizes.where(F.col("count") > bucket)
         small = members.join(sizes.where(F.col("count") <= bucket), ["mask", "bucket"], "left_semi")

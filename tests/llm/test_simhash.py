@@ -78,15 +78,14 @@ def test_full_buckets_are_split_without_loss(spark):
     from panelchurn.llm.simhash import fingerprint_links
 
     rng = random.Random(8)
-    values = list({rng.getrandbits(9) | 1 << 60 for _ in range(250)} | {rng.getrandbits(64) for _ in range(50)})
+    values = list({rng.getrandbits(11) | 1 << 60 for _ in range(1500)} | {rng.getrandbits(64) for _ in range(50)})
     df = spark.createDataFrame([(signed(v),) for v in values], "fingerprint long")
-    root = {r.node: r.root for r in connected_components(fingerprint_links(df, bucket=20)).collect()}
-    want = plain_groups(list(enumerate(values)), 3)
-    classes = {}
-    for i, v in enumerate(values):
-        classes.setdefault(want[i], set()).add(root.get(signed(v), signed(v)))
-    assert all(len(c) == 1 for c in classes.values())
-    assert len({next(iter(c)) for c in classes.values()}) == len(classes)
+    root = {r.node: r.root for r in connected_components(fingerprint_links(df, bucket=256)).collect()}
+    # So many values in a cube of 11 bits are all connected; the others stand alone.
+    near = [v for v in values if v >> 11 == 1 << 49]
+    assert len(near) > 900
+    assert len({root.get(v, v) for v in near}) == 1
+    assert set(root) < set(near)
 
 
 def test_components_of_a_long_chain_a_star_and_nothing(spark):
