@@ -41,6 +41,7 @@ STRIDE = 512
 BLOCK_SCHEMA = """block long, ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary,
     words array<binary>, counts array<int>"""
 SCORE_SCHEMA = "id long, held_out boolean, n_tokens long, n_known long, base_sum double, score double"
+TREE_SCHEMA = "block long, scores array<double>"
 
 
 def text_blocks(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -84,20 +85,30 @@ class _Block:
             "ids": pa.array([self.ids], pa.list_(pa.int64())),
             "held_out": pa.array([self.held_out], pa.list_(pa.bool_())),
             "sizes": pa.array([[len(t) for t in self.tokens]], pa.list_(pa.int32())),
-            "tokens": pa.array([np.concatenate(self.tokens).tobytes()], pa.binary()),
+            "tokens": pa.array([_packed(np.concatenate(self.tokens))], pa.binary()),
             "words": pa.array([list(self.places)], pa.list_(pa.binary())),
             "counts": pa.array([counts], pa.list_(pa.int32())),
         })
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """Token numbers compressed byte by byte place, as their high bytes hardly differ."""
+    return pa.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Buffer, size: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(places.reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _streams(batch: pa.RecordBatch, row: int, only_learnt: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The texts of a block as bytes, some at a time: their numbers, the joined bytes and where each begins.
 
     Every text follows ``DEPTH`` end marks, the context of its first byte.
     """
     words = batch.column("words")[row].as_py()
-    tokens = np.frombuffer(batch.column("tokens")[row].as_buffer(), np.int32)
     ends = np.cumsum(batch.column("sizes")[row].values.to_numpy())
+    tokens = _unpacked(batch.column("tokens")[row].as_buffer(), ends[-1])
     held_out = batch.column("held_out")[row].as_py()
     numbers, parts, size = [], [], 0
     for number, end in enumerate(ends):
@@ -218,6 +229,21 @@ def word_counts(blocks: DataFrame) -> DataFrame:
         F.count_if(F.col("first") & (F.col("n") > 0)).alias("n_first"))
 
 
+def _word_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block's texts, with sums over their words."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            sizes = batch.column("sizes")[row].values.to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            counts = batch.column("known")[row].values.field("n").to_numpy()
+            tokens = _unpacked(batch.column("tokens")[row].as_buffer(), sizes.sum())
+            yield pa.RecordBatch.from_arrays([
+                batch.column("ids")[row].values, batch.column("held_out")[row].values, pa.array(sizes, pa.int64()),
+                pa.array(np.add.reduceat((counts > 0)[tokens].astype(np.int64), starts)),
+                pa.array(np.add.reduceat(np.log10(counts + 0.5)[tokens], starts)), batch.column("scores")[row].values,
+            ], ["id", "held_out", "n_tokens", "n_known", "base_sum", "score"])
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The log10-probability of each text, under the suffix tree and under single words.
 
@@ -235,25 +261,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     distinct = known.agg(F.sum("n_first")).first()[0] or 0
     tokens = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c))).first()[0] or 0
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tree_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                sizes = batch.column("sizes")[row].values.to_numpy()
-                starts = np.cumsum(sizes) - sizes
-                counts = batch.column("known")[row].values.field("n").to_numpy()
-                own = np.frombuffer(batch.column("tokens")[row].as_buffer(), np.int32)
-                score = np.zeros(len(sizes))
+                score = np.zeros(len(batch.column("sizes")[row]))
                 for numbers, stream, begin in _streams(batch, row, only_learnt=False):
                     each = tree.value.score(stream).astype(np.float64)
                     each[(begin[:, None] + np.arange(DEPTH)).ravel()] = 0
                     score[numbers] = np.add.reduceat(each, begin)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("ids")[row].values, batch.column("held_out")[row].values, pa.array(sizes, pa.int64()),
-                    pa.array(np.add.reduceat((counts > 0)[own].astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(np.log10(counts + 0.5)[own], starts)), pa.array(score),
-                ], ["id", "held_out", "n_tokens", "n_known", "base_sum", "score"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("block")[row : row + 1], pa.array([score], pa.list_(pa.float64()))], ["block", "scores"])
 
-    scored = blocks.drop("counts").join(known.drop("n_first"), "block").mapInArrow(scores, SCORE_SCHEMA)
+    by_tree = blocks.select("block", "held_out", "sizes", "tokens", "words").mapInArrow(tree_scores, TREE_SCHEMA)
+    # Words stay where they are; only token numbers travel to their counts.
+    joined = blocks.select("block", "ids", "held_out", "sizes", "tokens").join(known.drop("n_first"), "block").join(by_tree, "block")
+    scored = joined.mapInArrow(_word_scores, SCORE_SCHEMA)
     base = F.col("base_sum") - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))
     return scored.select(
         F.col("id").alias(id_column), "held_out", "n_tokens", "n_known",
