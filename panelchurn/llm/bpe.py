@@ -33,8 +33,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 #: The split pattern that belongs to the vocabulary: each match is encoded by itself.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a process keeps, and pairs of tokens whose compatibility it keeps.
-WORDS = 1_000_000
-PAIRS = 1_000_000
+WORDS = 300_000
+PAIRS = 200_000
 
 
 def read_ranks(path: str) -> list[bytes]:
