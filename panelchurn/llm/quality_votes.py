@@ -20,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from panelchurn.llm.quality_rules import repeated_words
 
-SAMPLE = 8192
+SAMPLE = 4096
 DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Columns that the 65,536 byte pairs are hashed to; the last column counts repeats.
@@ -46,10 +46,10 @@ def term_weights(text: bytes | None) -> np.ndarray:
     return np.sqrt(shares / shares.sum())
 
 
-@F.arrow_udf(ArrayType(FloatType()))
+@F.arrow_udf(BinaryType())
 def _weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
-        yield pa.array([term_weights(t) for t in texts.to_pylist()], pa.list_(pa.float32()))
+        yield pa.array([term_weights(t).astype(np.float32).tobytes() for t in texts.to_pylist()], pa.binary())
 
 
 @dataclass
@@ -65,7 +65,7 @@ class Voters:
     def fit(cls, weights: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Voters:
         """Project term weights on the main axes of the sample."""
         mean = weights.mean(axis=0)
-        values, axes = np.linalg.eigh(np.cov((weights - mean).T.astype(np.float64)) if len(weights) > 1 else np.eye(weights.shape[1]))
+        values, axes = np.linalg.eigh(weights.T @ weights / len(weights) - np.outer(mean, mean))
         axes = axes[:, np.argsort(values)[::-1][:dimensions]].astype(np.float32)
         return cls(mean, axes, _unit((weights - mean) @ axes), labels.astype(np.float32))
 
@@ -97,7 +97,7 @@ def fit_voters(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", la
     )
     if not len(rows):
         return None
-    return Voters.fit(np.stack(rows["weights"].to_numpy()), rows["label"].to_numpy())
+    return Voters.fit(np.frombuffer(b"".join(rows["weights"]), np.float32).reshape(len(rows), -1), rows["label"].to_numpy())
 
 
 def quality_score(spark: SparkSession, voters: Voters | None, text: Column) -> Column:
