@@ -89,25 +89,35 @@ class Encoder:
 
     def merge(self, piece: bytes) -> list[int]:
         """The tokens of one match of the split pattern."""
-        if piece in self.rank:
-            return [self.rank[piece]]
-        longest = [-1] * len(piece)
-        size = self.size
+        rank, fits = self.rank, self.fits
+        if piece in rank:
+            return [rank[piece]]
+        text = piece.decode("latin-1")
+        # Only one row of tokens has neighbours that all fit; often the longest match at each place gives it.
+        greedy = [token for _, token in self.matches.iter_long(text)]
+        if all(map(fits, greedy, greedy[1:])):
+            return greedy
+        return self._search(text)
+
+    def _search(self, text: str) -> list[int]:
+        """The tokens of ``text``, with steps back where the longest match does not fit."""
+        size, shorter, fits = self.size, self.shorter, self.fits
+        longest = [-1] * len(text)
         # At one start, later matches end later and so are longer.
-        for end, token in self.matches.iter(piece.decode("latin-1")):
+        for end, token in self.matches.iter(text):
             longest[end + 1 - size[token]] = token
-        dead = bytearray(len(piece) + 1)
+        dead = bytearray(len(text) + 1)
         out: list[int] = []
         at, token = 0, longest[0]
         while True:
             end = at + size[token]
-            if not dead[end] and (not out or self.fits(out[-1], token)):
+            if not dead[end] and (not out or fits(out[-1], token)):
                 out.append(token)
-                if end == len(piece):
+                if end == len(text):
                     return out
                 at, token = end, longest[end]
-            elif self.shorter[token] >= 0:
-                token = self.shorter[token]
+            elif shorter[token] >= 0:
+                token = shorter[token]
             else:
                 dead[at] = 1
                 token = out.pop()
