@@ -140,33 +140,38 @@ FROM f GROUP BY horizon"""
 )
 
 
-def _snapshot_with_lags(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_rows(add_snapshot_lags(inputs.feature_table(spark, folder)))
+def lagged_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table with the lags that future rows need, stored; one shuffle by customer serves both."""
+    return inputs.stored(add_snapshot_lags(inputs.feature_table(spark, folder)))
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows at the latest date of the whole panel."""
-    return latest_rows(inputs.feature_table(spark, folder)).select(*SNAPSHOT_COLUMNS)
+    return latest_rows(inputs.stored(inputs.feature_table(spark, folder))).select(*SNAPSHOT_COLUMNS)
 
 
 def advance_snapshot_month(spark: SparkSession, folder: str, horizons: int = HORIZONS) -> DataFrame:
     """Snapshot rows moved one and two single calendar months forward."""
-    snapshot = latest_rows(inputs.feature_table(spark, folder))
+    snapshot = latest_rows(inputs.stored(inputs.feature_table(spark, folder)))
     return advance_snapshot(snapshot, horizons).select(*ADVANCED_COLUMNS)
 
 
 def panel_with_future_rows(spark: SparkSession, folder: str, horizons: int = HORIZONS) -> DataFrame:
     """History and future rows together, window features consistent across both."""
-    table = add_snapshot_lags(inputs.feature_table(spark, folder))
+    table = lagged_features(spark, folder)
     return panel_with_future(table, horizons).select(*PANEL_WITH_FUTURE_COLUMNS)
 
 
 def forecast_scores(spark: SparkSession, folder: str, horizons: int = HORIZONS,
-                    stale: bool = False) -> DataFrame:
-    """Scored future rows; each horizon is imputed with its own exact medians."""
+                    stale: bool = False, table: DataFrame | None = None) -> DataFrame:
+    """Scored future rows; each horizon is imputed with its own exact medians.
+
+    ``table`` is the result of ``lagged_features`` if the caller has it already.
+    """
     model = inputs.saved_model(spark, folder)
+    table = table or lagged_features(spark, folder)
     future = inputs.stored(
-        future_rows(_snapshot_with_lags(spark, folder), horizons, stale).select(
+        future_rows(latest_rows(table), horizons, stale).select(
             "customer_id", "horizon", "date", *MODEL_FEATURES
         )
     )
@@ -204,8 +209,9 @@ def run_inference(spark: SparkSession, folder: str, output_folder: str | None =
     """Validate the saved model, score current months and forecast ahead; write both outputs."""
     inputs.saved_model(spark, folder)
     out = output_folder or new_run_folder(spark, "run_inference")
-    current = write_table(current_scores(spark, folder), os.path.join(out, "current"))
-    future = write_table(forecast_scores(spark, folder, horizons), os.path.join(out, "future"))
+    table = lagged_features(spark, folder)
+    current = write_table(current_scores(spark, folder, table), os.path.join(out, "current"))
+    future = write_table(forecast_scores(spark, folder, horizons, table=table), os.path.join(out, "future"))
     current_rows = current.select(
         customer_key_text("customer_id").alias("customer_id"), "date", F.lit(0).alias("horizon"), "margin",
         "predicted_churn",

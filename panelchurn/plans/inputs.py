@@ -1,14 +1,9 @@
-"""Building the shared intermediate tables of the jobs from a folder of inputs.
-
-The ``*_plan`` builders are lazy: they return a DataFrame plan from the raw
-tables. Jobs use the shared versions (``clean_panel``, ``feature_table``,
-``design``): within one Spark application each is built once per input
-folder and stored with ``checkpoint()`` in the session's shared checkpoint
-folder, the way a pipeline materializes its feature table once for many
-downstream jobs. A stored table is reused only while the input files keep
-their paths, sizes and modification times, so a new delivery is picked up.
-Stored rows also cut the lineage: a lost executor recomputes from them, not
-from the raw feed.
+"""Building the tables that several jobs start from, out of a folder of inputs.
+
+Each builder returns a lazy plan from the raw tables, so a job that reads the
+table once scans the feed once and writes nothing in between. A job that reads
+it several times passes it to ``stored`` first, which also cuts the lineage: a
+lost executor recomputes from the stored rows, not from the raw feed.
 """
 
 from __future__ import annotations
@@ -28,8 +23,6 @@ from panelchurn.sources import (
     table_path,
 )
 
-_SHARED: dict = {}
-
 
 def raw_panel(spark: SparkSession, folder: str) -> DataFrame:
     return read_panel(spark, table_path(folder, PANEL_TABLE))
@@ -50,42 +43,8 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _fingerprint(spark: SparkSession, paths) -> tuple:
-    """(path, size, modification time) of every file under ``paths``, via Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            entries.append((p, -1, -1))
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(entries))
-
-
-def shared(spark: SparkSession, folder: str, name: str, build, tables=(PANEL_TABLE, INDEX_TABLE),
-           store: bool = True):
-    """The result of ``build()`` for this application and folder, built on first use.
-
-    DataFrames are stored with ``checkpoint()``; with ``store=False`` the
-    value (for example a fitted model's parameters) is kept as built. The key
-    includes the input files' fingerprint, so changed inputs rebuild it.
-    """
-    paths = [table_path(folder, t) for t in tables]
-    key = (spark.sparkContext.applicationId, name, folder, _fingerprint(spark, paths))
-    if key not in _SHARED:
-        value = build()
-        _SHARED[key] = stored(value) if store else value
-    return _SHARED[key]
-
-
-
-def clean_panel_plan(spark: SparkSession, folder: str) -> DataFrame:
+def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest valid line of each customer and month."""
     return panel.clean_panel(raw_panel(spark, folder))
 
 
@@ -93,22 +52,9 @@ def clean_index(spark: SparkSession, folder: str) -> DataFrame:
     return price_index.clean_price_index(raw_index(spark, folder))
 
 
-def feature_table_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return features.build_features(clean_panel_plan(spark, folder), clean_index(spark, folder))
-
-
-def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean panel of a folder, stored once per application."""
-    return shared(spark, folder, "clean_panel", lambda: clean_panel_plan(spark, folder), [PANEL_TABLE])
-
-
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table of a folder, stored once per application."""
-    return shared(
-        spark, folder, "feature_table",
-        lambda: features.build_features(clean_panel(spark, folder), clean_index(spark, folder)),
-        [PANEL_TABLE, INDEX_TABLE],
-    )
+    """The clean panel with its model features."""
+    return features.build_features(clean_panel(spark, folder), clean_index(spark, folder))
 
 
 def split_rows(spark: SparkSession, folder: str, mode: str = churn.MODE_TRUNCATE) -> DataFrame:
@@ -117,8 +63,5 @@ def split_rows(spark: SparkSession, folder: str, mode: str = churn.MODE_TRUNCATE
 
 
 def design(spark: SparkSession, folder: str) -> DataFrame:
-    """The design matrix of both splits, stored once per application."""
-    return shared(
-        spark, folder, "design", lambda: churn.design_matrix(split_rows(spark, folder)),
-        [PANEL_TABLE, INDEX_TABLE],
-    )
+    """The design matrix of both splits."""
+    return churn.design_matrix(split_rows(spark, folder))

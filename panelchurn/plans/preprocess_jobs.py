@@ -60,15 +60,19 @@ FROM split_rows WHERE split = 'train' GROUP BY churn"""
 
 
 def design_stored(spark: SparkSession, folder: str) -> DataFrame:
-    """The design matrix, materialized once for jobs that read it several times."""
-    return inputs.design(spark, folder)
+    """The design matrix, stored for jobs that read it several times."""
+    return inputs.stored(inputs.design(spark, folder))
 
 
-def split_imputed(spark: SparkSession, folder: str) -> DataFrame:
-    """Design rows with nulls filled by their own split's exact medians."""
-    design = design_stored(spark, folder)
+def impute_splits(design: DataFrame) -> tuple[DataFrame, GroupMedians]:
+    """Design rows with nulls filled by their own split's exact medians, and these medians."""
     meds = GroupMedians.collect(feature_medians(design, ["split"]), "split")
-    return impute(design, meds)
+    return impute(design, meds), meds
+
+
+def split_imputed(spark: SparkSession, folder: str) -> DataFrame:
+    """The imputed design rows of a folder."""
+    return impute_splits(design_stored(spark, folder))[0]
 
 
 def feature_medians_job(spark: SparkSession, folder: str) -> DataFrame:

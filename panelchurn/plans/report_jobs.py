@@ -97,7 +97,7 @@ FROM clean_panel GROUP BY 1"""
 
 def monthly_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: active customers, first-time churners and their share."""
-    panel = inputs.clean_panel(spark, folder)
+    panel = inputs.stored(inputs.clean_panel(spark, folder).select("customer_id", "date", "churn"))
     active = panel.groupBy(month_start("date").alias("month_start")).agg(
         F.count_distinct("customer_id").alias("customers")
     )
@@ -162,8 +162,8 @@ def cohort_churn_by_issue_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_amount_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per statement month: rows, missing and negative amounts, median and mean spend."""
-    panel = inputs.clean_panel(spark, folder).select(
-        month_start("date").alias("month_start"), "transaction_amount"
+    panel = inputs.stored(
+        inputs.clean_panel(spark, folder).select(month_start("date").alias("month_start"), "transaction_amount")
     )
     counts = panel.groupBy("month_start").agg(
         F.count("*").alias("rows"),

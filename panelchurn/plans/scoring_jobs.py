@@ -145,10 +145,13 @@ def load_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return params.orderBy("position")
 
 
-def current_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Margin and prediction of every feature-table row, imputed with the table's medians."""
+def current_scores(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
+    """Margin and prediction of every row of the feature table, imputed with the table's medians.
+
+    ``table`` is the stored feature table if the caller has it already.
+    """
     model = inputs.saved_model(spark, folder)
-    table = inputs.feature_table(spark, folder)
+    table = table or inputs.stored(inputs.feature_table(spark, folder))
     meds = GroupMedians.collect(feature_medians(table))
     return score(impute(table, meds), model, keep=["customer_id", "date"])
 

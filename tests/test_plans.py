@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from panelchurn.operators.forecast import add_snapshot_lags, latest_rows
 from panelchurn.plans import cleaning, feature_jobs, forecast_jobs, inputs, scoring_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -14,7 +15,7 @@ def plan_text(df) -> str:
 
 
 def test_feature_table_plan(spark, small_folder):
-    text = plan_text(inputs.feature_table_plan(spark, small_folder))
+    text = plan_text(inputs.feature_table(spark, small_folder))
     assert not any(node in text for node in PYTHON_NODES)
     assert "SinglePartition" not in text
     # The index is broadcast; the panel is shuffled once by key and once by customer.
@@ -34,7 +35,8 @@ def test_scoring_is_a_projection(spark, small_folder):
 
 
 def test_forecast_lags_need_one_shuffle(spark, small_folder):
-    # Future features come from the snapshot's own lags: one window pass over the feature table.
-    snapshot = forecast_jobs._snapshot_with_lags(spark, small_folder)
-    text = plan_text(snapshot)
+    # The windows of the features and of the lags share one shuffle by customer.
+    text = plan_text(add_snapshot_lags(inputs.feature_table(spark, small_folder)))
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id#\d+L?, \d+\)", text)) == 1
+    # None is left above the stored table.
+    assert "hashpartitioning(customer_id" not in plan_text(latest_rows(forecast_jobs.lagged_features(spark, small_folder)))
