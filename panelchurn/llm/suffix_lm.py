@@ -1,10 +1,16 @@
 """A probabilistic suffix tree over the characters of a corpus, and the log-probability it gives to texts.
 
-The next byte depends on the longest context in the tree. Candidates are the
-contexts of up to ``DEPTH`` bytes that make up at least ``MIN_SHARE`` of all
-positions, so there are ``DEPTH / MIN_SHARE`` at most, whatever the corpus. One
-stays in the tree if its next-byte distribution diverges from that of the
-context one byte shorter; its own counts are smoothed with that distribution.
+The next byte depends on the longest context in the tree, of ``DEPTH`` bytes at
+most. A context is in the tree if it occurs ``MIN_COUNT`` times and its next-byte
+distribution diverges from that of the context one byte shorter; its own counts
+are smoothed with that distribution. Neither condition depends on the size of
+the corpus, so the tree grows with it.
+
+No process holds the tree. Each block lists its distinct contexts with their
+next bytes, and the lists are split by the last three bytes of the context. All
+that the chances after such contexts depend on then lies in one part, but for
+those of the shortest contexts, which every part gets. The chances travel back
+to the blocks that asked for them.
 
 Texts are read once into blocks: distinct words, and each text as positions in
 that list. Counting words then moves one row per distinct word and block, and
@@ -17,7 +23,6 @@ texts are the end mark alone. Rows without an id are scored like others.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +32,25 @@ from pyspark.sql import functions as F
 
 from panelchurn.sources.storage import new_run_folder
 
-DEPTH = 4
-MIN_SHARE = 2e-5
+#: Bytes of the longest context; with the next byte it fills a 64-bit number. Contexts up to ``ROOT_DEPTH`` are shared by all parts.
+DEPTH = 7
+ROOT_DEPTH = 2
+MIN_COUNT = 5
 #: Log-likelihood in nats that a context must gain over the shorter one, and the weight of the shorter one's distribution.
 MIN_GAIN = 10.0
 PRIOR = 4.0
 END = b"\n"
 #: Tokens in a block; a longer text makes a block of its own. Bytes scored at once, and in one row of the scored matrix.
 BLOCK_TOKENS = 4_000_000
-SCORED_BYTES = 4_000_000
-STRIDE = 512
+SCORED_BYTES = 2_000_000
+#: Parts of the tree besides one for each block.
+PARTS = 32
 
 BLOCK_SCHEMA = """block long, ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary,
     words array<binary>, counts array<int>"""
 SCORE_SCHEMA = "id long, held_out boolean, n_tokens long, n_known long, base_sum double, score double"
-TREE_SCHEMA = "block long, scores array<double>"
+LIST_SCHEMA = "part int, block long, size int, grams binary, counts binary"
+CHANCE_SCHEMA = "part int, block long, chances binary"
 
 
 def text_blocks(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,131 +100,180 @@ class _Block:
         })
 
 
-def _packed(tokens: np.ndarray) -> bytes:
-    """Token numbers compressed byte by byte place, as their high bytes hardly differ."""
-    return pa.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte place, as their high bytes hardly differ."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(packed: pa.Buffer, size: int) -> np.ndarray:
-    places = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8)
-    return np.ascontiguousarray(places.reshape(4, -1).T).view(np.int32).ravel()
+def _unpacked(packed: pa.Buffer, size: int, kind: type = np.int32) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    places = np.frombuffer(pa.decompress(packed, width * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(places.reshape(width, -1).T).view(kind).ravel()
 
 
-def _streams(batch: pa.RecordBatch, row: int, only_learnt: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The texts of a block as bytes, some at a time: their numbers, the joined bytes and where each begins.
-
-    Every text follows ``DEPTH`` end marks, the context of its first byte.
-    """
+def _text_grams(batch: pa.RecordBatch, row: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts of a block, some at a time: their numbers, their lengths in bytes and the joined grams."""
     words = batch.column("words")[row].as_py()
     ends = np.cumsum(batch.column("sizes")[row].values.to_numpy())
     tokens = _unpacked(batch.column("tokens")[row].as_buffer(), ends[-1])
-    held_out = batch.column("held_out")[row].as_py()
     numbers, parts, size = [], [], 0
     for number, end in enumerate(ends):
-        if not (only_learnt and held_out[number]):
-            begin = ends[number - 1] if number else 0
-            parts.append(END * DEPTH + b" ".join([words[t] for t in tokens[begin : end - 1].tolist()]) + END)
-            numbers.append(number)
-            size += len(parts[-1])
-        if parts and (size >= SCORED_BYTES or number == len(ends) - 1):
-            starts = np.cumsum([0, *(len(p) for p in parts[:-1])])
-            yield np.array(numbers), np.frombuffer(b"".join(parts), np.uint8), starts
+        begin = ends[number - 1] if number else 0
+        parts.append(b" ".join([words[t] for t in tokens[begin : end - 1].tolist()]) + END)
+        numbers.append(number)
+        size += len(parts[-1])
+        if size >= SCORED_BYTES or number == len(ends) - 1:
+            yield np.array(numbers), np.array([len(p) for p in parts]), grams(parts)
             numbers, parts, size = [], [], 0
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each run of ``DEPTH`` bytes and the next occurs in the learnt texts, as one number each."""
+def grams(texts: list[bytes]) -> np.ndarray:
+    """Each byte of the texts with the ``DEPTH`` before it, the nearest in the highest place and the byte itself in the lowest.
+
+    End marks stand before a text. Sorted grams have equal contexts side by side, whatever their length.
+    """
+    stream = np.frombuffer(b"".join(END * DEPTH + t for t in texts), np.uint8)
+    result = stream[DEPTH:].astype(np.uint64)
+    for back in range(1, DEPTH + 1):
+        result |= stream[DEPTH - back : len(stream) - back].astype(np.uint64) << np.uint64(64 - 8 * back)
+    inside = np.ones(len(stream), bool)
+    starts = np.cumsum([0, *(len(t) + DEPTH for t in texts[:-1])])
+    inside[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
+    return result[inside[DEPTH:]]
+
+
+def _added(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order, with the sums of their counts."""
+    order = np.argsort(grams, kind="stable")  # fast where sorted lists follow each other
+    grams = grams[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(grams), 1), bool), grams[1:] != grams[:-1]]))
+    return grams[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def _merged(lists: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of grams and counts as one; few are held at a time."""
+    known, waiting, size = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], 0
+    for own in lists:
+        waiting.append(own)
+        size += len(own[0])
+        if size > max(len(known[0]), 1_000_000):
+            known, waiting, size = _added(*map(np.concatenate, zip(known, *waiting))), [], 0
+    return _added(*map(np.concatenate, zip(known, *waiting))) if waiting else known
+
+
+def _block_grams(batch: pa.RecordBatch, row: int, only_roots: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of a block's texts, or their roots, and how often the learnt ones hold them."""
+    learnt = ~np.array(batch.column("held_out")[row].as_py(), bool)
+
+    def lists() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for numbers, sizes, own in _text_grams(batch, row):
+            own, counted = _root(own) if only_roots else own, np.repeat(learnt[numbers], sizes)
+            yield np.unique(own[counted], return_counts=True)
+            others = np.unique(own[~counted])
+            yield others, np.zeros(len(others), np.int64)
+
+    return _merged(lists())
+
+
+def _part(grams: np.ndarray, parts: int) -> np.ndarray:
+    """Which part of the tree holds each gram, by the three bytes before the last."""
+    mixed = (grams >> np.uint64(40)) * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)
+    return (mixed * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
+def _root(grams: np.ndarray) -> np.ndarray:
+    """The grams with all but the ``ROOT_DEPTH`` nearest bytes of context left out."""
+    return grams & np.uint64(2**64 - 256 ** (8 - ROOT_DEPTH) + 255)
+
+
+def _count_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            for _, stream, starts in _streams(batch, row, only_learnt=True):
-                grams = np.zeros(len(stream) - DEPTH, np.int64)
-                for shift in range(DEPTH + 1):
-                    grams = grams << 8 | stream[shift : len(stream) - DEPTH + shift]
-                counted = np.ones(len(stream), bool)
-                counted[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
-                values, counts = np.unique(grams[counted[DEPTH:]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["gram", "n"])
-
-
-def context_counts(blocks: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """``depth``, ``context``, ``next`` and ``n`` for each context that is frequent enough, over all learnt texts."""
-    grams = blocks.select("held_out", "sizes", "tokens", "words").mapInArrow(_count_grams, "gram long, n long")
-    grams = grams.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = [
-        F.struct(F.lit(d).alias("depth"), F.shiftright("gram", 8).bitwiseAND(F.lit(256**d - 1)).alias("context"))
-        for d in range(DEPTH + 1)
-    ]
-    pairs = (
-        grams.select(F.explode(F.array(*levels)).alias("at"), F.col("gram").bitwiseAND(F.lit(255)).alias("next"), "n")
-        .groupBy("at.depth", "at.context", "next").agg(F.sum("n").alias("n"))
-    )
-    frequent = pairs.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= min_share * total)
-    return pairs.join(frequent.drop("all"), ["depth", "context"])
-
-
-@dataclass
-class SuffixTree:
-    """The tree as an automaton: the state after some bytes is their longest frequent suffix."""
-
-    symbol: np.ndarray
-    step: np.ndarray
-    log10: np.ndarray
-
-    @classmethod
-    def build(cls, depth: np.ndarray, context: np.ndarray, following: np.ndarray, n: np.ndarray,
-              min_gain: float = MIN_GAIN, prior: float = PRIOR) -> SuffixTree:
-        """From the rows of ``context_counts``; without any, all bytes are equally likely."""
-        seen = np.unique(following)
-        width = len(seen) + 1  # the last symbol stands for all bytes not seen
-        symbol = np.full(256, width - 1)
-        symbol[seen] = np.arange(len(seen))
-        unseen = 256 - len(seen)
-        levels = [np.unique(context[depth == d]) for d in range(DEPTH + 1)]
-        levels[0] = np.zeros(1, np.int64)
-        first = np.cumsum([0, *map(len, levels)])
-        step = np.zeros((first[-1], width), np.int32)
-        chance = np.zeros((first[-1], width))
-        for d, contexts in enumerate(levels):
-            own = slice(first[d], first[d + 1])
-            rows = depth == d
-            counts = np.zeros((len(contexts), width))
-            counts[np.searchsorted(contexts, context[rows]), symbol[following[rows]]] = n[rows]
-            if d:
-                shorter = first[d - 1] + np.searchsorted(levels[d - 1], contexts & 256 ** (d - 1) - 1)
-                before, step[own] = chance[shorter], step[shorter]
-            else:
-                before = np.full((1, width), 1 / 256)
-            total = counts.sum(axis=1, keepdims=True)
-            share = counts / np.maximum(total, 1)
-            gain = (counts * np.log(np.where(counts > 0, share / before, 1))).sum(axis=1)
-            smoothed = (counts + prior * before) / (total + prior)
-            chance[own] = np.where((gain >= min_gain)[:, None], smoothed, before) if d else smoothed
-            if d < DEPTH and len(levels[d + 1]):
-                longer = levels[d + 1]
-                at = np.searchsorted(contexts, longer >> 8)
-                step[first[d] + at, symbol[longer & 255]] = first[d + 1] + np.arange(len(longer))
-        assert unseen >= 0
-        return cls(symbol.astype(np.int32), step, np.log10(chance).astype(np.float32))
-
-    def score(self, stream: np.ndarray) -> np.ndarray:
-        """log10 of each byte's probability after the bytes before it."""
-        symbols = self.symbol[stream]
-        rows = -(-len(symbols) // STRIDE)
-        padded = np.zeros(DEPTH + rows * STRIDE, np.int32)
-        padded[: DEPTH] = self.symbol[END[0]]
-        padded[DEPTH : DEPTH + len(symbols)] = symbols
-        begin = np.arange(rows) * STRIDE
-        # All rows advance together; the last bytes before a row tell its first state.
-        state = np.zeros(rows, np.int32)
-        result = np.empty((STRIDE, rows), np.float32)
-        step, log10, width = self.step.ravel(), self.log10.ravel(), self.step.shape[1]
-        for at in range(DEPTH + STRIDE):
-            place = state * width + padded[begin + at]
-            if at >= DEPTH:
-                result[at - DEPTH] = log10[place]
-            state = step[place]
-        return result.T.ravel()[: len(stream)]
+            roots, counts = _block_grams(batch, row, only_roots=True)
+            yield pa.RecordBatch.from_arrays([pa.array(roots.view(np.int64)), pa.array(counts)], ["gram", "n"])
+
+
+def chances(grams: np.ndarray, counts: np.ndarray, before: np.ndarray, depths: range) -> np.ndarray:
+    """Probability of each gram's last byte after its longest context in the tree.
+
+    ``grams`` are distinct and in order, and hold all that occur after their
+    contexts of the ``depths``; ``before`` is the probability after shorter ones.
+    """
+    for depth in depths:
+        bounds = np.zeros(len(grams), np.uint64)
+        if depth and len(grams):
+            contexts = grams >> np.uint64(64 - 8 * depth)
+            bounds[1:] = np.cumsum(contexts[1:] != contexts[:-1])
+        pairs, first, place = np.unique(bounds << np.uint64(8) | grams & np.uint64(255), return_index=True, return_inverse=True)
+        context = (pairs >> np.uint64(8)).astype(np.int64)
+        n, shorter = np.bincount(place, counts, len(pairs)), before[first]
+        total = np.bincount(context, n)
+        share = n / np.maximum(total, 1)[context]
+        gain = np.bincount(context, n * np.log(np.where(n > 0, share / shorter, 1)))
+        kept = (total >= MIN_COUNT) & (gain >= MIN_GAIN) if depth else total >= 0
+        before = np.where(kept[context], (n + PRIOR * shorter) / (total[context] + PRIOR), shorter)[place]
+    return before
+
+
+def gram_chances(blocks: DataFrame) -> DataFrame:
+    """For each block, ``chances``: by part of the tree, log10 of the probabilities of the block's distinct grams."""
+    spark = blocks.sparkSession
+    parts = PARTS + blocks.count()
+    texts = blocks.select("block", "held_out", "sizes", "tokens", "words")
+    counted = texts.mapInArrow(_count_roots, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    # At most 256 ** 3 of them, whatever the corpus.
+    roots, counts = _added(counted["gram"].to_numpy(np.int64).view(np.uint64), counted["n"].to_numpy(np.int64))
+    shared = spark.sparkContext.broadcast((roots, chances(roots, counts, np.full(len(roots), 1 / 256), range(ROOT_DEPTH + 1))))
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                distinct, counts = _block_grams(batch, row)
+                part = _part(distinct, parts)
+                order = np.argsort(part, kind="stable")
+                found, begin = np.unique(part[order], return_index=True)
+                own = [(distinct[o], counts[o]) for o in np.split(order, begin[1:])]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found), pa.array([batch.column("block")[row].as_py()] * len(found)),
+                    pa.array([len(g) for g, _ in own], pa.int32()),
+                    pa.array([_packed(np.diff(g, prepend=np.uint64(0))) for g, _ in own], pa.binary()),
+                    pa.array([_packed(n.astype(np.int32)) for _, n in own], pa.binary()),
+                ], ["part", "block", "size", "grams", "counts"])
+
+    def part_chances(table: pa.Table) -> pa.Table:
+        sizes = table["size"].to_pylist()
+
+        def listed(row: int) -> np.ndarray:
+            return np.cumsum(_unpacked(table["grams"][row].as_buffer(), sizes[row], np.uint64), dtype=np.uint64)
+
+        known, counts = _merged(
+            (listed(row), _unpacked(table["counts"][row].as_buffer(), size)) for row, size in enumerate(sizes))
+        roots, before = shared.value
+        after = chances(known, counts, before[np.searchsorted(roots, _root(known))], range(ROOT_DEPTH + 1, DEPTH + 1))
+        after = np.log10(after).astype(np.float32)
+        packed = [_packed(after[np.searchsorted(known, listed(row))]) for row in range(len(sizes))]
+        return pa.table([table["part"], table["block"], pa.array(packed, pa.binary())], ["part", "block", "chances"])
+
+    parted = texts.mapInArrow(lists, LIST_SCHEMA).groupBy("part").applyInArrow(part_chances, CHANCE_SCHEMA)
+    return parted.groupBy("block").agg(F.collect_list(F.struct("part", "chances")).alias("chances"), F.lit(parts).alias("parts"))
+
+
+def _tree_scores(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    """log10 of the probability of each text of a block, from the block's ``chances``."""
+    distinct, _ = _block_grams(batch, row)
+    part = _part(distinct, batch.column("parts")[row].as_py())
+    order, sizes = np.argsort(part, kind="stable"), np.bincount(part)
+    chance = np.empty(len(distinct), np.float32)
+    begin = np.cumsum(sizes) - sizes
+    for own in batch.column("chances")[row].values:
+        at = own["part"].as_py()
+        chance[order[begin[at] : begin[at] + sizes[at]]] = _unpacked(own["chances"].as_buffer(), sizes[at], np.float32)
+    score = np.zeros(len(batch.column("sizes")[row]))
+    for numbers, lengths, own in _text_grams(batch, row):
+        found, place = np.unique(own, return_inverse=True)
+        each = chance[np.searchsorted(distinct, found)].astype(np.float64)[place]
+        score[numbers] = np.add.reduceat(each, np.cumsum(lengths) - lengths)
+    return score
 
 
 def word_counts(blocks: DataFrame) -> DataFrame:
@@ -229,8 +287,8 @@ def word_counts(blocks: DataFrame) -> DataFrame:
         F.count_if(F.col("first") & (F.col("n") > 0)).alias("n_first"))
 
 
-def _word_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each block's texts, with sums over their words."""
+def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block's texts, with sums over their words and bytes."""
     for batch in batches:
         for row in range(batch.num_rows):
             sizes = batch.column("sizes")[row].values.to_numpy()
@@ -240,7 +298,7 @@ def _word_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 batch.column("ids")[row].values, batch.column("held_out")[row].values, pa.array(sizes, pa.int64()),
                 pa.array(np.add.reduceat((counts > 0)[tokens].astype(np.int64), starts)),
-                pa.array(np.add.reduceat(np.log10(counts + 0.5)[tokens], starts)), batch.column("scores")[row].values,
+                pa.array(np.add.reduceat(np.log10(counts + 0.5)[tokens], starts)), pa.array(_tree_scores(batch, row)),
             ], ["id", "held_out", "n_tokens", "n_known", "base_sum", "score"])
 
 
@@ -255,27 +313,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     path = new_run_folder(spark, "text-blocks")
     text_blocks(docs, held_out, id_column, text).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
-    rows = context_counts(blocks).toPandas()
-    tree = spark.sparkContext.broadcast(SuffixTree.build(*(rows[c].to_numpy() for c in ("depth", "context", "next", "n"))))
     known = word_counts(blocks).checkpoint()
     distinct = known.agg(F.sum("n_first")).first()[0] or 0
     tokens = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c))).first()[0] or 0
 
-    def tree_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                score = np.zeros(len(batch.column("sizes")[row]))
-                for numbers, stream, begin in _streams(batch, row, only_learnt=False):
-                    each = tree.value.score(stream).astype(np.float64)
-                    each[(begin[:, None] + np.arange(DEPTH)).ravel()] = 0
-                    score[numbers] = np.add.reduceat(each, begin)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("block")[row : row + 1], pa.array([score], pa.list_(pa.float64()))], ["block", "scores"])
-
-    by_tree = blocks.select("block", "held_out", "sizes", "tokens", "words").mapInArrow(tree_scores, TREE_SCHEMA)
-    # Words stay where they are; only token numbers travel to their counts.
-    joined = blocks.select("block", "ids", "held_out", "sizes", "tokens").join(known.drop("n_first"), "block").join(by_tree, "block")
-    scored = joined.mapInArrow(_word_scores, SCORE_SCHEMA)
+    joined = blocks.drop("counts").join(known.drop("n_first"), "block").join(gram_chances(blocks), "block")
+    scored = joined.mapInArrow(_scores, SCORE_SCHEMA)
     base = F.col("base_sum") - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))
     return scored.select(
         F.col("id").alias(id_column), "held_out", "n_tokens", "n_known",

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelchurn.llm import suffix_lm
-from panelchurn.llm.suffix_lm import DEPTH, SuffixTree, score_texts
+from panelchurn.llm.suffix_lm import DEPTH, score_texts
 from tests.llm.conftest import SYLLABLES
 
 
@@ -49,46 +49,44 @@ def test_held_out_texts_score_close_to_their_true_probability(spark):
     assert all(1.15 * truth[r.doc_id] < r.score < 0.95 * truth[r.doc_id] for r in held)
 
 
-def context_rows(streams: list[bytes], least: int):
-    pairs = Counter()
-    for s in streams:
-        for i in range(DEPTH, len(s)):
+def test_score_follows_the_longest_context(scored, texts):
+    """The same distributions by plain recursion over contexts."""
+    streams = {i: b"\n" * DEPTH + b" ".join(tokens(t)[:-1]) + b"\n" for i, t in texts}
+    counts = defaultdict(Counter)
+    for i, s in streams.items():
+        for at in range(DEPTH, len(s) if i % 5 != 1 else 0):
             for d in range(DEPTH + 1):
-                pairs[d, int.from_bytes(s[i - d : i], "big"), s[i]] += 1
-    sizes = Counter()
-    for (d, context, _), n in pairs.items():
-        sizes[d, context] += n
-    rows = [(*key, n) for key, n in pairs.items() if sizes[key[:2]] >= least]
-    return [np.array(c, np.int64) for c in zip(*rows)]
-
-
-def test_automaton_follows_the_longest_context(texts):
-    streams = [b"\n" * DEPTH + b" ".join(tokens(t)[:-1]) + b"\n" for i, t in texts if i != 9]
-    depth, context, following, n = context_rows(streams, 5)
-    tree = SuffixTree.build(depth, context, following, n)
-    assert np.allclose((10.0 ** tree.log10[:, :-1]).sum(axis=1) + 10.0 ** tree.log10[:, -1] * (tree.symbol == tree.log10.shape[1] - 1).sum(), 1, atol=1e-4)
-
-    # The same distributions by plain recursion over contexts.
-    counts = {}
-    for d, c, f, k in zip(depth.tolist(), context.tolist(), following.tolist(), n.tolist()):
-        counts.setdefault((d, c), {})[f] = k
-
-    def chance(d, c, f):
-        before = chance(d - 1, c & 256 ** (d - 1) - 1, f) if d else 1 / 256
-        own = counts.get((d, c))
-        if own is None:
+                counts[s[at - d : at]][s[at]] += 1
+
+    @cache
+    def in_tree(context: bytes) -> bool:
+        own = counts.get(context, Counter())
+        total = own.total()
+        gain = sum(k * math.log(k / total / chance(context[1:], g)) for g, k in own.items())
+        return total >= suffix_lm.MIN_COUNT and gain >= suffix_lm.MIN_GAIN
+
+    @cache
+    def chance(context: bytes, following: int) -> float:
+        before = chance(context[1:], following) if context else 1 / 256
+        if context and not in_tree(context):
             return before
-        total = sum(own.values())
-        gain = sum(k * math.log(k / total / chance(d - 1, c & 256 ** (d - 1) - 1, g)) for g, k in own.items()) if d else 0
-        if d and gain < suffix_lm.MIN_GAIN:
-            return before
-        return (own.get(f, 0) + suffix_lm.PRIOR * before) / (total + suffix_lm.PRIOR)
-
-    stream = b"".join(streams)[:1500]
-    got = tree.score(np.frombuffer(stream, np.uint8))
-    for i in range(DEPTH, len(stream)):
-        want = chance(DEPTH, int.from_bytes(stream[i - DEPTH : i], "big"), stream[i])
-        assert got[i] == pytest.approx(math.log10(want), abs=1e-4)
+        own = counts[context]
+        return (own[following] + suffix_lm.PRIOR * before) / (own.total() + suffix_lm.PRIOR)
+
+    for i, s in streams.items():
+        want = sum(math.log10(chance(s[at - DEPTH : at], s[at])) for at in range(DEPTH, len(s)))
+        assert scored[i].score == pytest.approx(want, rel=1e-5)
+        assert sum(chance(s[-DEPTH - 1 : -1], following) for following in range(256)) == pytest.approx(1)
+
+
+def test_a_context_counts_however_large_the_corpus(spark):
+    """A phrase seen 40 times is learnt from texts that hold a hundred thousand times as many other bytes."""
+    rng = random.Random(4)
+    rows = [(i, " ".join("".join(rng.choices(SYLLABLES, k=4)) for _ in range(5000))) for i in range(100)]
+    rows += [(i, "xqzjkvw") for i in range(100, 140)]
+    docs = spark.createDataFrame([*rows, (200, "xqzjkvw")], "doc_id long, text string")
+    score = score_texts(docs, F.col("doc_id") == 200).where("doc_id = 200").first().score
+    assert score > -7
 
 
 def test_no_rows_and_nothing_to_learn_from(docs, no_docs):
