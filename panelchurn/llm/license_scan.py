@@ -7,6 +7,10 @@ value makes a candidate. A matching text has a window whose shingles are half
 the template's or more by Jaccard similarity, so it is missed with a
 probability of at most 0.5 ** 16. Candidates are verified exactly.
 
+Licences of one family differ in a few words only, which the share hardly
+shows. A match therefore also has to hold the marks of its licence, such as the
+version number.
+
 Windows are only cut where they can matter: for each template some anchor
 words occur in so many of its shingles that no match can do without all of
 them. Null and empty texts match nothing. Everything is built from DataFrame
@@ -20,13 +24,15 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelchurn.llm.license_templates import NOTICES
+from panelchurn.llm.license_templates import MARKS, NOTICES
 
 SHINGLE = 5
 SHARE = 0.8
 BANDS = 16
 #: Words shorter than this are no anchors, as most texts have them.
 ANCHOR_CHARS = 6
+#: Words after a mark that may tell another licence, as in "or any later version". A mark counts where that many are in sight.
+AFTER = 4
 #: Values that turn one hash into ``BANDS`` independent orders: multiples of the golden ratio's 64-bit fraction.
 ORDERS = [(i * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63 for i in range(BANDS)]
 
@@ -58,6 +64,14 @@ def anchor_words(templates: list[list[str]]) -> list[set[str]]:
     return [{w for w in words if w in chosen} for words in templates]
 
 
+def marks_pattern(license: str) -> str:
+    """A regular expression for lower-case words, one space apart, that hold all marks of a licence.
+
+    Where the text ends, ``AFTER`` full stops stand for the words that could follow.
+    """
+    return "^" + "".join(rf"(?=.*\b{mark}\b(?: \S+){{{AFTER}}})" for mark in MARKS.get(license, ()))
+
+
 def shingle_hashes(words: Column) -> Column:
     """Distinct hashes of the five-word shingles of an array of words."""
     starts = F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(1), F.size(words) - SHINGLE + 1)).otherwise(F.array().cast("array<int>"))
@@ -80,10 +94,10 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     anchors = anchor_words(templates)
     lengths = sorted({len(words) for words in templates})
     known = spark.createDataFrame(
-        [(license, len(words), words) for (license, _), words in zip(notices, templates)],
-        "license string, length int, words array<string>",
-    ).select("license", "length", shingle_hashes(F.col("words")).alias("shingles"))
-    bands = known.select("license", "length", "shingles", F.posexplode(minhashes(F.col("shingles"))).alias("band", "least"))
+        [(license, marks_pattern(license), len(words), words) for (license, _), words in zip(notices, templates)],
+        "license string, marks string, length int, words array<string>",
+    ).select("license", "marks", "length", shingle_hashes(F.col("words")).alias("shingles"))
+    bands = known.select("license", "marks", "length", "shingles", F.posexplode(minhashes(F.col("shingles"))).alias("band", "least"))
 
     every = sorted(set().union(*anchors))
     lowered = F.lower(text)
@@ -100,19 +114,23 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
         words.select("id", "words", F.explode(places).alias("place"))
         .select("id", "words", "place.length", "place.step", F.explode("place.starts").alias("start"))
         .select(
-            "id", "length", "start",
+            "id", "length", "step", "start",
             shingle_hashes(F.slice("words", F.col("start") + 1, F.col("length"))).alias("own"),
             # A match may begin between this window and its neighbours.
-            F.slice("words", F.greatest(F.col("start") - F.col("step"), F.lit(0)) + 1, F.col("length") + 2 * F.col("step")).alias("near"))
+            F.slice("words", F.greatest(F.col("start") - F.col("step"), F.lit(0)) + 1, F.col("length") + 2 * F.col("step") + AFTER).alias("near"))
         .where(F.size("own") > 0)
     )
-    signed = windows.select("id", "length", "start", "near", F.posexplode(minhashes(F.col("own"))).alias("band", "least"))
+    signed = windows.select("id", "length", "step", "start", "near", F.posexplode(minhashes(F.col("own"))).alias("band", "least"))
     # The templates are part of the library, so their table is small.
     candidates = signed.join(F.broadcast(bands), ["length", "band", "least"])
-    share = F.size(F.array_intersect(shingle_hashes(F.col("near")), "shingles")) / F.size("shingles")
+    inside = F.slice("near", F.lit(1), F.col("length") + 2 * F.col("step"))
+    share = F.size(F.array_intersect(shingle_hashes(inside), "shingles")) / F.size("shingles")
+    ends = F.size("near") < F.col("length") + 2 * F.col("step") + AFTER
+    in_sight = F.concat(F.concat_ws(" ", "near"), F.when(ends, " ." * AFTER).otherwise(""))
     best = F.max(F.struct(F.col("share"), (-F.col("start")).alias("before")))
     return (
-        candidates.select("id", "license", "start", share.alias("share")).where(F.col("share") >= SHARE)
+        candidates.where(F.rlike(in_sight, F.col("marks")))
+        .select("id", "license", "start", share.alias("share")).where(F.col("share") >= SHARE)
         .groupBy("id", "license").agg(best.alias("best"))
         .select(F.col("id").alias(id_column), "license", "best.share", (-F.col("best.before")).alias("first_word"))
     )

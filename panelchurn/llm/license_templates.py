@@ -31,3 +31,12 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
+
+#: Words that tell a licence from others with nearly the same wording, as regular expressions. A match holds all of them.
+MARKS = {
+    "Apache-2.0": ("apache license version 2 0",),
+    "GPL-2.0": (r"gnu general public license version 2(?! or\b| 1\b)",),
+    "GPL-3.0": (r"gnu general public license version 3(?! or\b)",),
+    "GPL-3.0-or-later": ("gnu general public license", "version 3( of the license)? or", "later"),
+    "MPL-2.0": ("mozilla public license v 2 0",),
+}

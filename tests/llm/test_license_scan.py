@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 
-from panelchurn.llm.license_scan import SHARE, SHINGLE, anchor_words, find_licenses, template_words
+from panelchurn.llm.license_scan import SHARE, SHINGLE, anchor_words, find_licenses, marks_pattern, template_words
 from panelchurn.llm.license_templates import NOTICES
 from tests.llm.conftest import sentence
 
@@ -34,7 +35,8 @@ def test_finds_whole_and_edited_notices(spark):
         rows.append((i, text, "x"))
         for name, other in NOTICES:
             own = shingles(template_words(other))
-            if len(own & shingles(template_words(text))) >= SHARE * len(own):
+            marked = re.search(marks_pattern(name), " ".join(template_words(text)))
+            if marked and len(own & shingles(template_words(text))) >= SHARE * len(own):
                 want.add((i, name))
     rows += [(500, None, "x"), (501, "", "x"), (502, "license", "x"), (503, "the license of the license", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
@@ -52,3 +54,30 @@ def test_place_of_a_notice_and_empty_table(spark, no_docs):
     got = {(r.doc_id, r.license, r.share, r.first_word) for r in find_licenses(docs).collect()}
     assert got == {(1, "MIT", 1.0, 3), (None, "CC-BY-NC-4.0", 1.0, 0)}
     assert find_licenses(no_docs).count() == 0
+
+
+GNU_HEADER = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General
+    Public License as published by the Free Software Foundation; either version {} of the License, or (at your option)
+    any later version."""
+
+
+def licenses(spark, texts: list[str]) -> list[set[str]]:
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [{r.license for r in found if r.doc_id == i} for i in range(len(texts))]
+
+
+def test_each_notice_yields_its_own_licence_only(spark):
+    texts = [f"Some words before it. {notice} Some words after it." for _, notice in NOTICES]
+    assert licenses(spark, texts) == [{license} for license, _ in NOTICES]
+
+
+def test_relatives_of_a_licence_are_not_taken_for_it(spark):
+    got = licenses(spark, [
+        GNU_HEADER.format("", 3), GNU_HEADER.format("", 2), GNU_HEADER.format("Affero ", 3), GNU_HEADER.format("Lesser ", 3),
+        "This work is licensed under the GNU General Public License, version 3 or later.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.",
+    ])
+    assert got[0] == {"GPL-3.0-or-later"}
+    assert not set().union(*got[1:4]) & {"GPL-2.0", "GPL-3.0", "GPL-3.0-or-later"}
+    assert not got[4] & {"GPL-2.0", "GPL-3.0"}
+    assert got[5] == set()
