@@ -81,3 +81,20 @@ def test_relatives_of_a_licence_are_not_taken_for_it(spark):
     assert not set().union(*got[1:4]) & {"GPL-2.0", "GPL-3.0", "GPL-3.0-or-later"}
     assert not got[4] & {"GPL-2.0", "GPL-3.0"}
     assert got[5] == set()
+
+
+def test_members_of_a_family_are_named(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: {} Redistributions of source code must retain the above copyright notice, this list
+        of conditions and the following disclaimer. {} Redistributions in binary form must reproduce the above copyright
+        notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+        with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+    third = """Neither the name of the University nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission."""
+    assert licenses(spark, [
+        bsd.format("*", "*", ""), bsd.format("1.", "2.", ""), bsd.format("*", "*", third), bsd.format("1.", "2.", f"3. {third}"),
+        GNU_HEADER.format("", 2), GNU_HEADER.format("Affero ", 3), GNU_HEADER.format("Lesser ", 3), GNU_HEADER.format("Lesser ", 2.1),
+    ]) == [
+        {"BSD-2-Clause"}, {"BSD-2-Clause"}, {"BSD-3-Clause"}, {"BSD-3-Clause"},
+        {"GPL-2.0-or-later"}, {"AGPL-3.0-or-later"}, {"LGPL-3.0-or-later"}, {"LGPL-2.1-or-later"},
+    ]
