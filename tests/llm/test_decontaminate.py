@@ -58,6 +58,14 @@ def test_distance_of_one_item():
         assert item.distance(text) == (distance if distance <= item.budget else None)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "art of war"), (3, "war")], "item_id long, text string")
+    texts = ["He asked: who  wrote\nFaust? Nobody knew.", "who wrote Faost?", "The art of war.", "a part of war", "art of warfare, art of war"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in find_leaks(docs, benchmark).collect()} == {(0, 1, 0), (2, 2, 0), (4, 2, 0)}
+    assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {1, 3}
+
+
 def test_empty_tables(docs, no_docs, spark):
     benchmark = spark.createDataFrame([(1, "an item that is long enough to be looked for")], "item_id long, text string")
     assert find_leaks(no_docs, benchmark).count() == 0
