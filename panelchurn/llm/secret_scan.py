@@ -26,8 +26,9 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Character classes with the entropy in bits above which a window looks random. The first that fits a candidate counts.
-CLASSES = (("[0-9a-fA-F]+", 3.0), ("[A-Za-z0-9]+", 3.8), (".+", 4.0))
+#: Character classes with the entropy in bits from which a window looks random. The first that fits a candidate counts.
+#: About 98% of random strings reach it that are one window long, the shortest candidates.
+CLASSES = (("[0-9a-fA-F]+", 2.94), ("[A-Za-z0-9]+", 3.68), (".+", 3.72))
 #: Candidates that are no secrets: words, numbers, rulers, UUIDs, paths of words, and placeholders.
 ALLOWED = (
     r"[A-Za-z]+|[0-9_=+/-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"

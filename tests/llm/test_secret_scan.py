@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -47,6 +48,22 @@ def test_random_strings_are_found_and_allowed_ones_are_not(spark):
     assert got == {0: "entropy:6:28", 1: "", 2: "", 3: "", 4: "", 5: "", 6: "entropy:4:32", 7: ""}
 
 
+def test_nearly_all_random_strings_of_the_shortest_length_are_found(spark):
+    rng = random.Random(5)
+    letters = string.ascii_letters + string.digits
+    # The ends hold a digit, as strings of letters alone pass for words.
+    for chars, end in (("0123456789ABCDEF", "F7"), (letters, "x7"), (letters + "-_", "_7")):
+        texts = ["".join(rng.choices(chars, k=WINDOW - 2)) + end for _ in range(1000)]
+        docs = spark.createDataFrame([(t,) for t in texts], "text string")
+        assert find_secrets(docs).where("size(secrets) > 0").count() > 960
+
+
+def test_names_and_paths_with_digits_are_no_secrets(spark):
+    texts = ["getting-started-with-python-3", "docs/v2/installation-guide", "2024-01-15-release-notes-for-users", "my_long_variable_name_2"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert find_secrets(docs).where("size(secrets) > 0").count() == 0
+
+
 def test_window_entropy_is_exact(spark):
     rng = random.Random(3)
     texts = ["".join(rng.choices("abcDEF012", k=rng.randint(WINDOW, 90))) for _ in range(100)]
