@@ -1,7 +1,7 @@
 """The text operators over whole tables, each with its production settings.
 
 Every job takes (spark, folder); the folder holds the tables ``documents``,
-``pages``, ``labels`` and ``benchmark``.
+``pages``, ``labels``, ``benchmark`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelchurn.llm import (
     bpe,
     decontaminate,
+    fill_in_middle,
     license_scan,
     line_dedup,
     quality_rules,
@@ -20,6 +21,7 @@ from panelchurn.llm import (
     simhash,
     suffix_lm,
     url_filter,
+    whitening,
 )
 from panelchurn.sources import table_path
 from panelchurn.sources.storage import ensure_checkpoint_dir
@@ -125,3 +127,36 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *of_kind, F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
+def middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged to fill in its middle, with digests of the result and of the text restored from it."""
+    arranged = fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id"))
+    docs = read(spark, folder, "documents").select("doc_id", arranged.alias("fim"))
+    restored = fill_in_middle.restore(F.col("fim.text"), F.col("fim.form"))
+    return docs.select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.col("fim.sha256").alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per embedding and component: its whitened value, with the exact spread of the embedding.
+
+    The deviation is null where it has no room in 64 bits.
+    """
+    ensure_checkpoint_dir(spark)
+    vectors, fitted = whitening.fit(read(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    size = len(fitted.explained) if fitted else 0
+    white = fitted.apply(F.col("embedding")) if size else F.lit(None).cast(whitening.WHITENED)
+    rows = vectors.select("vec_id", white.alias("white")).checkpoint()
+    error = rows.agg(whitening.identity_error(F.col("white.components"), size)).first()[0] if size else None
+    explained = F.array(*map(F.lit, fitted.explained)) if size else F.array().cast("array<double>")
+    return rows.select("vec_id", "white.deviation", F.posexplode("white.components").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count if fitted else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
