@@ -215,7 +215,7 @@ class Extractor(NamedTuple):
         return extract(html)
 
 
-def fit(labelled: DataFrame, column: str = "html", pages: int = 2000, penalty: float = 0.3) -> Extractor:
+def fit(labelled: DataFrame, column: str = "html", pages: int = 2000, penalty: float = 0.1) -> Extractor:
     """Trains on labelled pages, on a sample of ``pages`` where there are more.
 
     Only features and labels of the sample's blocks reach Spark's driver.
@@ -240,9 +240,9 @@ def _train(chains: list[list[tuple[list[str], bool]]], penalty: float, rounds: i
     blocks = [block for chain in chains for block in chain]
     names = sorted({f for features, _ in blocks for f in features})
     number = {f: i for i, f in enumerate(names)}
-    x = np.zeros((len(blocks), len(names)))
-    for row, (features, _) in zip(x, blocks):
-        row[[number[f] for f in features]] = 1
+    sizes = np.array([len(features) for features, _ in blocks])
+    which = np.array([number[f] for features, _ in blocks for f in features])
+    starts = np.cumsum(sizes) - sizes
     there = np.arange(max(map(len, chains))) < np.array([len(chain) for chain in chains])[:, None]
     y = np.zeros(there.shape, int)
     y[there] = [main for _, main in blocks]
@@ -252,9 +252,10 @@ def _train(chains: list[list[tuple[list[str], bool]]], penalty: float, rounds: i
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
         score = np.zeros((*y.shape, 2))
-        score[there, 1] = x @ theta[:-4]
+        score[there, 1] = np.add.reduceat(theta[which], starts)
         marginal, joint = _marginals(score, theta[-4:].reshape(2, 2), there)
-        gradient = np.concatenate([(y - marginal)[there] @ x, (seen - joint).ravel()]) - 2 * penalty * theta
+        excess = np.bincount(which, np.repeat((y - marginal)[there], sizes), len(names))
+        gradient = np.concatenate([excess, (seen - joint).ravel()]) - 2 * penalty * theta
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         theta += 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
