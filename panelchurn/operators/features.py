@@ -76,6 +76,19 @@ def trailing_features(base: str, key: str = "customer_id", order: str = "date")
     }
 
 
+def trailing_of(base: str, previous: list[Column]) -> dict[str, Column]:
+    """Lag, mean and slope of ``base`` from its values in the three previous rows, newest first."""
+    count, total = F.lit(0), F.lit(0.0)
+    for value in reversed(previous):
+        count = count + value.isNotNull().cast("int")
+        total = total + F.coalesce(value, F.lit(0.0))
+    return {
+        f"{base}{LAG}": previous[0],
+        f"{base}{MEAN}": F.when(count > 0, total / count),
+        f"{base}{SLOPE}": F.when(count == TRAILING_ROWS, (previous[0] - previous[-1]) / 2.0),
+    }
+
+
 def add_window_features(df: DataFrame, bases=WINDOW_BASES, key: str = "customer_id",
                         order: str = "date") -> DataFrame:
     """Add the lag, mean and slope columns for each base column."""

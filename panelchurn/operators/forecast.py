@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from panelchurn.functions import add_months_stepwise
 from panelchurn.operators.features import (
-    LAG,
-    MEAN,
-    SLOPE,
     TRAILING_ROWS,
     WINDOW_BASES,
     WINDOW_FEATURES,
     customer_order,
+    trailing_of,
 )
 
 HORIZONS = 2
@@ -89,16 +87,7 @@ def _projected_features(steps: Column) -> dict[str, Column]:
     """The nine window features of a future row ``steps`` (>= 1) months ahead."""
     out = {}
     for b in WINDOW_BASES:
-        prev = [_trailing_value(b, j, steps) for j in range(1, TRAILING_ROWS + 1)]
-        present = [p.isNotNull().cast("int") for p in prev]
-        oldest_first = list(reversed(prev))
-        total = F.lit(0.0)
-        for p in oldest_first:
-            total = total + F.coalesce(p, F.lit(0.0))
-        count = present[0] + present[1] + present[2]
-        out[f"{b}{LAG}"] = prev[0]
-        out[f"{b}{MEAN}"] = F.when(count > 0, total / count)
-        out[f"{b}{SLOPE}"] = F.when(count == TRAILING_ROWS, (prev[0] - prev[-1]) / 2.0)
+        out |= trailing_of(b, [_trailing_value(b, j, steps) for j in range(1, TRAILING_ROWS + 1)])
     return out
 
 

@@ -1,241 +1,147 @@
-"""Exact and approximate medians of grouped values.
-
-``percentile``/``median`` in Spark keep every distinct value of a group in one
-aggregation buffer, so a group of billions of rows would land in one task.
-:func:`exact_medians` instead narrows, per group, a value bracket that is
-proven to contain the middle ranks:
-
-1. One aggregate gives each group's count and range. Groups of at most
-   ``direct_rows`` values take Spark's own exact ``median`` in one more
-   pass, since one task can hold them.
-2. For larger groups, while a bracket still holds many values, a grid of approximate
-   percentiles (a mergeable sketch, bounded memory) proposes a narrower
-   bracket, and an exact count verifies that the middle ranks are inside it.
-   A proposal that fails the count is widened, so approximation never
-   affects the answer.
-3. Once a bracket holds few distinct values, the values are counted by
-   distinct value and ranked with a running sum; the middle ranks' values
-   give the median (the mean of the two middle values for an even count).
-
-Only per-group brackets and the final medians reach the Spark driver.
+"""Exact and approximate medians of several columns, per group.
+
+Spark's own ``median`` keeps all distinct values of a group in one task. Here a
+bracket is narrowed around the middle of each column and group, for all of them
+at once and in passes over the table as it lies:
+
+1. A pass takes a grid of approximate percentiles of the values inside each
+   bracket (a mergeable sketch of bounded size) and narrows the bracket to the
+   grid points around the middle, to about a hundredth of its values.
+2. Once every bracket holds few values, the last pass sorts these and counts the
+   values below, so that the middle ranks are exact.
+
+A table of any size takes the same way, small ones just skip to the last pass
+sooner: a hundred million values need three passes. Frequent values do no harm,
+as they end up on a bracket's edge, where they are counted and not kept. NaN
+counts as missing. Only the brackets and medians reach Spark's driver, so the
+number of groups must suit it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from math import ceil, inf
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelchurn.functions import nan_to_null
 
-# Values per group that one task may hold for Spark's exact median.
-DIRECT_ROWS = 1_000_000
-# Values per bracket below which ranks are counted directly.
-FINISH_DISTINCT = 250_000
-# Points of the percentile grid used to narrow a bracket.
-GRID_POINTS = 512
-# Accuracy of the percentile sketch (rank error about 1 / accuracy).
-SKETCH_ACCURACY = 20_000
-# Groups a median job may have; their brackets travel through the Spark driver.
-MAX_GROUPS = 100_000
-MAX_ROUNDS = 12
+#: Values inside a bracket that one task may sort.
+HELD = 20_000
+#: Steps of the percentile grid, and the accuracy of its sketch (rank error about 1 / accuracy).
+GRID = 500
+ACCURACY = 10_000
 
 
-def _key(row, group_cols) -> tuple:
-    return tuple(row[c] for c in group_cols)
+def _values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
+    """The groups as ``g0``... and the columns as ``v0``..., NaN as null."""
+    groups = [F.col(c).alias(f"g{i}") for i, c in enumerate(group_cols)]
+    return df.select(*groups, *(nan_to_null(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(columns)))
 
 
-def _bracket_frame(spark, group_fields, rows, extra_fields) -> DataFrame:
-    schema = T.StructType(list(group_fields) + extra_fields)
-    return F.broadcast(spark.createDataFrame(rows, schema))
+def _bracketed(values: DataFrame, brackets: dict[tuple, list[tuple[float, float]]], groups: list[str]) -> DataFrame:
+    """``values`` with each row's brackets, from ``lo0`` to ``hi0`` and so on."""
+    columns = len(next(iter(brackets.values())))
+    names = [f"{edge}{i}" for i in range(columns) for edge in ("lo", "hi")]
+    rows = [(*key, *(edge for pair in pairs for edge in pair)) for key, pairs in brackets.items()]
+    if not groups:
+        return values.withColumns({name: F.lit(edge) for name, edge in zip(names, rows[0])})
+    fields = [T.StructField(f"k{g}", values.schema[g].dataType) for g in groups]
+    table = values.sparkSession.createDataFrame(rows, T.StructType([*fields, *(T.StructField(n, T.DoubleType()) for n in names)]))
+    same = [F.col(g).eqNullSafe(F.col(f"k{g}")) for g in groups]
+    return values.join(F.broadcast(table), same).drop(*(f"k{g}" for g in groups))
 
 
-def exact_medians(values: DataFrame, group_cols: Sequence[str], value_col: str = "value", *,
-                  direct_rows: int = DIRECT_ROWS, finish_distinct: int = FINISH_DISTINCT,
-                  grid_points: int = GRID_POINTS, accuracy: int = SKETCH_ACCURACY,
-                  max_groups: int = MAX_GROUPS) -> DataFrame:
-    """Exact median of ``value_col`` per group, skipping nulls and NaN.
+def _inside(i: int) -> Column:
+    v = F.col(f"v{i}")
+    return F.when((v > F.col(f"lo{i}")) & (v < F.col(f"hi{i}")), v)
 
-    Returns one row per group present in ``values``: the group columns,
-    ``non_null`` (bigint) and ``median`` (double, null when the group has no
-    non-null value).
+
+def _narrower(bracket: tuple[float, float], grid: list[float] | None, below: int, inside: int, ranks: tuple[int, int], steps: int, held: int):
+    """The bracket between the grid points around the ranks, with a step to spare, and how many values it may hold.
+
+    ``held`` is at least twice ``steps``, so that a step is wider than the rounding of a rank.
+    """
+    if inside <= held:
+        return bracket, inside
+    if ranks[1] < below or ranks[0] >= below + inside:
+        # The middle is a frequent value on an edge.
+        return (bracket[ranks[1] >= below],) * 2, 0
+    first = (ranks[0] - below) * steps // inside - 1
+    last = ceil((ranks[1] - below + 1) * steps / inside) + 1
+    low = grid[first] if first > 0 else bracket[0]
+    high = grid[last] if last < steps else bracket[1]
+    # Sketch and rounding can move an edge by less than a step each.
+    return (low, high), inside * (last - first + 2) // steps
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), *,
+                  held: int = HELD, grid_steps: int = GRID) -> DataFrame:
+    """Per group and column: group..., ``position`` (from 1), ``feature``, ``non_null`` and the exact ``median``.
+
+    An even count gives the mean of the two middle values, no values give null.
     """
-    spark = values.sparkSession
-    group_cols = list(group_cols)
-    group_fields = [values.schema[c] for c in group_cols]
-    v = values.select(*group_cols, nan_to_null(F.col(value_col).cast("double")).alias("_v"))
-
-    summary = (
-        v.groupBy(*group_cols)
-        .agg(F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-        .limit(max_groups + 1)
-        .collect()
-    )
-    if len(summary) > max_groups:
-        raise ValueError(f"exact_medians supports at most {max_groups} groups")
-
-    state = {}
-    for r in summary:
-        n = r["n"]
-        state[_key(r, group_cols)] = {
-            "n": n,
-            "lo": r["lo"],
-            "hi": r["hi"],
-            "below": 0,
-            "nd": n,
-            "k1": (n - 1) // 2,
-            "k2": n // 2,
-            "done": n == 0,
-        }
-
-    medians: dict = {}
-    small = [k for k, s in state.items() if 0 < s["n"] <= direct_rows]
-    if small:
-        medians.update(_direct(spark, v, group_cols, group_fields, small))
-        for k in small:
-            state[k]["done"] = True
-
-    present = v.where(F.col("_v").isNotNull())
-    large = [k for k, s in state.items() if not s["done"]]
-    if large:
-        present = present.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for _ in range(MAX_ROUNDS):
-                active = [k for k in large if state[k]["nd"] > finish_distinct]
-                if not active:
-                    break
-                _narrow(spark, present, group_cols, group_fields, state, active, grid_points, accuracy)
-            medians.update(_finish(spark, present, group_cols, group_fields, state))
-        finally:
-            present.unpersist()
-
-    out_rows = []
-    for key, s in state.items():
-        out_rows.append(tuple(key) + (s["n"], medians.get(key)))
-    schema = T.StructType(
-        list(group_fields)
-        + [T.StructField("non_null", T.LongType()), T.StructField("median", T.DoubleType())]
-    )
-    return spark.createDataFrame(out_rows, schema)
-
-
-def _direct(spark, v, group_cols, group_fields, keys) -> dict:
-    """Spark's exact median for groups whose values fit in one task."""
-    chosen = _bracket_frame(spark, group_fields, [tuple(k) for k in keys], [])
-    rows = v.join(chosen, group_cols).groupBy(*group_cols).agg(F.median("_v").alias("m")).collect()
-    return {_key(r, group_cols): r["m"] for r in rows}
-
-
-def _narrow(spark, present, group_cols, group_fields, state, active, grid_points, accuracy):
-    """One round: propose narrower brackets from a percentile grid, then verify."""
-    old = _bracket_frame(
-        spark, group_fields,
-        [tuple(k) + (state[k]["lo"], state[k]["hi"]) for k in active],
-        [T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())],
-    )
-    inside = present.join(old, group_cols).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    grid = [i / grid_points for i in range(grid_points + 1)]
-    sketches = (
-        inside.groupBy(*group_cols)
-        .agg(F.count("*").alias("m"), F.percentile_approx("_v", grid, accuracy).alias("q"))
-        .collect()
-    )
-    proposals = {}
-    for r in sketches:
-        key = _key(r, group_cols)
-        s = state[key]
-        m, q = r["m"], r["q"]
-        f1 = (s["k1"] - s["below"]) / m
-        f2 = (s["k2"] - s["below"]) / m
-        slack = 2 + math.ceil(2 * grid_points / accuracy)
-        i_lo = max(0, math.floor(f1 * grid_points) - slack)
-        i_hi = min(grid_points, math.ceil(f2 * grid_points) + slack)
-        proposals[key] = (q[i_lo] if i_lo > 0 else s["lo"], q[i_hi] if i_hi < grid_points else s["hi"])
-
-    candidates = _bracket_frame(
-        spark, group_fields,
-        [tuple(k) + (state[k]["lo"], proposals[k][0], proposals[k][1]) for k in proposals],
-        [T.StructField("_old_lo", T.DoubleType()), T.StructField("_lo", T.DoubleType()),
-         T.StructField("_hi", T.DoubleType())],
-    )
-    within = F.col("_v").between(F.col("_lo"), F.col("_hi"))
-    checks = (
-        present.join(candidates, group_cols)
-        .groupBy(*group_cols)
-        .agg(
-            F.count_if((F.col("_v") >= F.col("_old_lo")) & (F.col("_v") < F.col("_lo"))).alias("skip"),
-            F.count_if(within).alias("inside"),
-        )
-        .collect()
-    )
-    for r in checks:
-        key = _key(r, group_cols)
-        s = state[key]
-        lo, hi = proposals[key]
-        below = s["below"] + r["skip"]
-        if below <= s["k1"] and below + r["inside"] > s["k2"] and (lo, hi) != (s["lo"], s["hi"]):
-            s.update(lo=lo, hi=hi, below=below, nd=r["inside"])
-        else:
-            # The sketch missed or made no progress (a run of equal values):
-            # rank the bracket's distinct values directly.
-            s["nd"] = 0
-
-
-def _finish(spark, present, group_cols, group_fields, state) -> dict:
-    """Rank the distinct values inside each bracket and read off the median."""
-    keys = [k for k, s in state.items() if not s["done"]]
-    if not keys:
-        return {}
-    brackets = _bracket_frame(
-        spark, group_fields,
-        [tuple(k) + (state[k]["lo"], state[k]["hi"], state[k]["below"], state[k]["k1"], state[k]["k2"])
-         for k in keys],
-        [T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType()),
-         T.StructField("_below", T.LongType()), T.StructField("_k1", T.LongType()),
-         T.StructField("_k2", T.LongType())],
-    )
-    counted = (
-        present.join(brackets, group_cols)
-        .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*group_cols, "_v", "_below", "_k1", "_k2")
-        .agg(F.count("*").alias("_c"))
-    )
-    running = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("_last", F.col("_below") + F.sum("_c").over(running) - 1).withColumn(
-        "_first", F.col("_last") - F.col("_c") + 1
-    )
-    hits = (
-        ranked.where(
-            F.col("_k1").between(F.col("_first"), F.col("_last"))
-            | F.col("_k2").between(F.col("_first"), F.col("_last"))
-        )
-        .select(*group_cols, "_v", "_first", "_last", "_k1", "_k2")
-        .collect()
-    )
-    picks: dict = {}
-    for r in hits:
-        key = _key(r, group_cols)
-        p = picks.setdefault(key, {})
-        if r["_first"] <= r["_k1"] <= r["_last"]:
-            p["v1"] = r["_v"]
-        if r["_first"] <= r["_k2"] <= r["_last"]:
-            p["v2"] = r["_v"]
-    return {k: (p["v1"] + p["v2"]) / 2.0 for k, p in picks.items()}
-
-
-def approx_medians(values: DataFrame, group_cols: Sequence[str], value_col: str = "value",
-                   accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Approximate median per group from a mergeable quantile sketch.
-
-    The result is one of the group's values, with a rank within about
-    ``1 / accuracy`` of the middle; memory per group is bounded.
+    values = _values(df, columns, group_cols)
+    groups = [c for c in values.columns if c[0] == "g"]
+    grid = [i / grid_steps for i in range(grid_steps + 1)]
+    numbers = range(len(columns))
+    counts = values.groupBy(*groups).agg(*(F.count(f"v{i}") for i in numbers)).collect()
+    counts = {tuple(row[: len(groups)]): row[len(groups) :] for row in counts}
+    ranks = {key: [((n - 1) // 2, n // 2) for n in row] for key, row in counts.items()}
+    brackets = {key: [(-inf, inf)] * len(columns) for key in counts}
+    most = max((n for row in counts.values() for n in row), default=0)
+    while most > held:
+        within = [(F.count_if(F.col(f"v{i}") <= F.col(f"lo{i}")), F.count(_inside(i)), F.percentile_approx(_inside(i), grid, ACCURACY)) for i in numbers]
+        found = _bracketed(values, brackets, groups).groupBy(*groups).agg(*(c for three in within for c in three)).collect()
+        most = 0
+        for row in found:
+            key, parts = tuple(row[: len(groups)]), row[len(groups) :]
+            for i in numbers:
+                below, inside, points = parts[3 * i : 3 * i + 3]
+                brackets[key][i], left = _narrower(brackets[key][i], points, below, inside, ranks[key][i], grid_steps, held)
+                most = max(most, left)
+    medians = _middle_values(values, brackets, ranks, groups) if counts else {}
+    fields = [T.StructField(c, df.schema[c].dataType) for c in group_cols]
+    schema = T.StructType([*fields, *T._parse_datatype_string("position int, feature string, non_null long, median double")])
+    rows = [(*key, i + 1, columns[i], counts[key][i], medians[key][i]) for key in counts for i in numbers]
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def _middle_values(values: DataFrame, brackets: dict, ranks: dict, groups: list[str]) -> dict[tuple, list[float | None]]:
+    """The last pass: the mean of the values at the two middle ranks, which lie in the brackets."""
+    numbers = range(len(next(iter(brackets.values()))))
+    parts = []
+    for i in numbers:
+        v, low, high = F.col(f"v{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")
+        parts += [F.count_if(v < low).alias(f"under{i}"), F.count_if(v <= low).alias(f"below{i}"), F.count_if(v <= high).alias(f"upto{i}"),
+                  F.count(v).alias(f"n{i}"), F.sort_array(F.collect_list(_inside(i))).alias(f"inside{i}"),
+                  F.first(low).alias(f"lo{i}"), F.first(high).alias(f"hi{i}")]
+    found = _bracketed(values, brackets, groups).groupBy(*groups).agg(*parts)
+
+    def at(i: int, rank: Column) -> Column:
+        place = (rank - F.col(f"below{i}")).cast("int")
+        return F.when(place < 0, F.col(f"lo{i}")).otherwise(F.coalesce(F.get(f"inside{i}", place), F.col(f"hi{i}")))
+
+    picked = []
+    for i in numbers:
+        n = F.col(f"n{i}")
+        first, second = F.floor((n - 1) / 2), F.floor(n / 2)
+        sound = (F.col(f"under{i}") <= first) & (second < F.col(f"upto{i}"))
+        lost = F.raise_error(F.lit("a percentile sketch was less accurate than it promises")).cast("double")
+        picked.append(F.when(n > 0, F.when(sound, (at(i, first) + at(i, second)) / 2).otherwise(lost)))
+    return {tuple(row[: len(groups)]): list(row[len(groups) :]) for row in found.select(*groups, *picked).collect()}
+
+
+def approx_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), accuracy: int = ACCURACY) -> DataFrame:
+    """Like ``exact_medians`` in one pass, from a mergeable quantile sketch of bounded size.
+
+    Each result is one of the values, with a rank within about ``1 / accuracy`` of the middle.
     """
-    v = nan_to_null(F.col(value_col).cast("double"))
-    return values.groupBy(*group_cols).agg(
-        F.count(v).alias("non_null"),
-        F.percentile_approx(v, 0.5, accuracy).alias("median"),
-    )
+    values = _values(df, columns, group_cols)
+    found = values.groupBy(*(c for c in values.columns if c[0] == "g")).agg(*(
+        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("feature"), F.count(f"v{i}").alias("non_null"),
+                 F.percentile_approx(f"v{i}", 0.5, accuracy).alias("median")).alias(f"m{i}")
+        for i, c in enumerate(columns)))
+    return found.select(*(F.col(f"g{i}").alias(c) for i, c in enumerate(group_cols)), F.inline(F.array(*(f"m{i}" for i in range(len(columns))))))

@@ -37,11 +37,7 @@ def melt_features(df: DataFrame, group_cols: Sequence[str] = (),
 def feature_medians(df: DataFrame, group_cols: Sequence[str] = (),
                     features: Sequence[str] = MODEL_FEATURES, exact: bool = True) -> DataFrame:
     """Median of each feature within each group: group..., position, feature, non_null, median."""
-    long = melt_features(df, group_cols, features)
-    keys = [*group_cols, "position", "feature"]
-    if exact:
-        return exact_medians(long, keys)
-    return approx_medians(long, keys)
+    return (exact_medians if exact else approx_medians)(df, features, group_cols)
 
 
 @dataclass(frozen=True)

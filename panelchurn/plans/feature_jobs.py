@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelchurn.operators import features, panel
+from panelchurn.operators import features, panel, point_in_time
 from panelchurn.operators.features import LAG, MEAN, MODEL_FEATURES, SLOPE, WINDOW_BASES
 from panelchurn.operators.preprocess import melt_features
 from panelchurn.operators.price_index import join_price_index
@@ -97,6 +97,44 @@ FROM long GROUP BY position, feature"""
 )
 
 
+# For every month, the feature table over the lines known at its deadline.
+POINT_IN_TIME_FEATURES_SQL = (
+    "WITH" + FEATURE_TABLE_CTE
+    + """,
+months AS (SELECT DISTINCT date_trunc('month', date) AS scored FROM clean_panel),
+known AS (
+  SELECT m.scored, l.customer_id, l.date_value AS date, l.issuing_value AS issuing_date,
+         CASE WHEN isnan(l.transaction_amount) THEN NULL ELSE l.transaction_amount END AS transaction_amount,
+         CASE l.plan_type WHEN 'Basic' THEN 1.0 WHEN 'Standard' THEN 2.0 WHEN 'Premium' THEN 3.0 END AS plan_type_encoded,
+         i.value AS cpi
+  FROM checked_lines l JOIN months m ON l.loaded_at < m.scored + INTERVAL 2 MONTH
+  LEFT JOIN index_levels i ON i.year = year(l.date_value) AND i.month = month(l.date_value)
+  WHERE l.reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY m.scored, l.customer_id, l.date_value
+                             ORDER BY l.loaded_at DESC, l.record_id DESC) = 1),
+seen AS (
+  SELECT scored, customer_id, date, CAST(month(date) AS INTEGER) AS month,
+         CAST((year(date) - year(issuing_date)) * 12 + month(date) - month(issuing_date) AS INTEGER)
+           AS months_since_issuing, plan_type_encoded, cpi, """
+    + ", ".join(
+        f"lag({b}) OVER w AS {b}{LAG}, avg({b}) OVER w3 AS {b}{MEAN}, CASE WHEN count({b}) OVER w3 = 3"
+        f" THEN (lag({b}, 1) OVER w - lag({b}, 3) OVER w) / 2 END AS {b}{SLOPE}" for b in WINDOW_BASES
+    )
+    + """
+  FROM known
+  WINDOW w AS (PARTITION BY scored, customer_id ORDER BY date),
+         w3 AS (PARTITION BY scored, customer_id ORDER BY date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING))
+SELECT s.* EXCLUDE (scored), p.churn FROM seen s
+JOIN clean_panel p ON p.customer_id = s.customer_id AND p.date = s.date
+WHERE s.scored = date_trunc('month', s.date)"""
+)
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of each customer-month from what was known when it was scored, with today's label."""
+    return point_in_time.point_in_time_features(inputs.raw_panel(spark, folder), inputs.clean_index(spark, folder))
+
+
 def build_feature_table(spark: SparkSession, folder: str, output_path: str | None = None,
                         quarantine_path: str | None = None) -> DataFrame:
     """Raw panel and price index to the 13-feature table, written as a table.

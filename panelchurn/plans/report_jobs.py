@@ -171,7 +171,7 @@ def monthly_amount_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("transaction_amount") < 0).alias("negative_amounts"),
         F.avg("transaction_amount").alias("mean_amount"),
     )
-    medians = exact_medians(panel, ["month_start"], "transaction_amount").select(
+    medians = exact_medians(panel, ["transaction_amount"], ["month_start"]).select(
         "month_start", F.col("median").alias("median_amount")
     )
     return counts.join(F.broadcast(medians), "month_start").select(

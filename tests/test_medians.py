@@ -1,9 +1,10 @@
-"""Exact medians against NumPy, on both the direct and the narrowing path."""
+"""Exact medians against NumPy, with and without narrowing."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelchurn.operators.medians import approx_medians, exact_medians
 
@@ -18,8 +19,8 @@ def _expected(values):
     return (len(present), float(np.median(present)) if present else None)
 
 
-@pytest.mark.parametrize("direct_rows, finish_distinct", [(5_000_000, 250_000), (0, 20), (0, 250_000)])
-def test_exact_medians_match_numpy(spark, direct_rows, finish_distinct):
+@pytest.mark.parametrize("held", [20_000, 1000, 150])
+def test_exact_medians_match_numpy(spark, held):
     rng = np.random.default_rng(7)
     groups = {
         "even": [1.0, 2.0, 3.0, 10.0],
@@ -29,10 +30,13 @@ def test_exact_medians_match_numpy(spark, direct_rows, finish_distinct):
         "wide": list(rng.normal(0.0, 1.0, 5001)) + [None] * 50 + [float("nan")] * 3,
         "nulls": [None, None],
         "one": [42.0],
+        "two values": [0.0] * 800 + [1.0] * 800,
+        "far": [float("-inf")] * 3 + [1.0] * 700 + [float("inf")] * 900,
     }
-    out = exact_medians(_frame(spark, groups), ["g"], direct_rows=direct_rows,
-                        finish_distinct=finish_distinct, grid_points=64, accuracy=500)
-    got = {r["g"]: (r["non_null"], r["median"]) for r in out.collect()}
+    frame = _frame(spark, groups).withColumn("opposite", -F.col("value"))
+    rows = exact_medians(frame, ["value", "opposite"], ["g"], held=held, grid_steps=64).collect()
+    got = {r["g"]: (r["non_null"], r["median"]) for r in rows if r["position"] == 1}
+    assert {r["g"]: r["median"] and -r["median"] for r in rows if r["feature"] == "opposite"} == {g: m for g, (_, m) in got.items()}
     for g, values in groups.items():
         n, med = _expected(values)
         assert got[g][0] == n
@@ -45,7 +49,7 @@ def test_exact_medians_match_numpy(spark, direct_rows, finish_distinct):
 def test_approx_median_rank_is_close(spark):
     rng = np.random.default_rng(3)
     values = list(rng.normal(100.0, 15.0, 20_000))
-    got = approx_medians(_frame(spark, {"a": values}), ["g"]).first()
+    got = approx_medians(_frame(spark, {"a": values}), ["value"], ["g"]).first()
     rank = sum(v < got["median"] for v in values)
     assert got["median"] in set(values)
     assert abs(rank - len(values) / 2) <= 0.01 * len(values)
@@ -67,3 +71,12 @@ def test_approx_feature_medians_rank_bound(spark, small_folder):
         n = len(present)
         assert equal > 0
         assert below - 0.01 * n <= n / 2 <= below + equal + 0.01 * n
+
+
+def test_whole_tables(spark):
+    frame = _frame(spark, {"a": range(1001), None: range(1000)})
+    assert exact_medians(frame, ["value"], held=50, grid_steps=20).collect()[0].median == 500.0
+    by_group = exact_medians(frame, ["value"], ["g"], held=50, grid_steps=20).collect()
+    assert {r.g: r.median for r in by_group} == {"a": 500.0, None: 499.5}
+    assert exact_medians(frame.where("false"), ["value"], ["g"]).collect() == []
+    assert exact_medians(frame.where("false"), ["value"]).collect()[0].median is None
