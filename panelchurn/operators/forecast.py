@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelchurn.functions import add_months_stepwise
+from panelchurn.operators.joins import join_lookup
+from panelchurn.operators.price_index import monthly_levels
 from panelchurn.operators.features import (
     TRAILING_ROWS,
     WINDOW_BASES,
@@ -109,6 +111,27 @@ def future_rows(snapshot_with_lags: DataFrame, horizons: int = HORIZONS, stale:
     )
 
 
+def use_index_levels(future: DataFrame, index: DataFrame, horizons: int = HORIZONS) -> DataFrame:
+    """``future_rows`` with the index level published for each row's own month, and the features that follow from it.
+
+    A month without a level keeps that of the month before.
+    """
+    levels = monthly_levels(index)
+    # The index level of each month in order: two before the snapshot, the snapshot, and each horizon.
+    series = [F.col(_older("cpi", 2)), F.col(_older("cpi", 1)), F.col("cpi").cast("double")]
+    for k in range(1, horizons + 1):
+        month = add_months_stepwise("_snapshot_date", k)
+        named = levels.toDF("_cpi_year", "_cpi_month", f"_level{k}")
+        keyed = future.withColumns({"_cpi_year": F.year(month), "_cpi_month": F.month(month)})
+        future = join_lookup(keyed, named, ["_cpi_year", "_cpi_month"], "left").drop("_cpi_year", "_cpi_month")
+        series.append(F.coalesce(F.col(f"_level{k}"), series[-1]))
+    changed: dict[str, Column] = {}
+    for k in range(1, horizons + 1):
+        own = {"cpi": series[k + 2], **trailing_of("cpi", series[k - 1 : k + 2][::-1])}
+        changed = {name: F.when(F.col("horizon") == k, value).otherwise(changed.get(name)) for name, value in own.items()}
+    return future.withColumns(changed)
+
+
 def panel_with_future(features_with_lags: DataFrame, horizons: int = HORIZONS) -> DataFrame:
     """History (horizon 0) and the future rows of the latest snapshot in one table."""
     future = future_rows(latest_rows(features_with_lags), horizons)
@@ -125,4 +148,5 @@ __all__ = [
     "future_rows",
     "latest_rows",
     "panel_with_future",
+    "use_index_levels",
 ]

@@ -13,7 +13,7 @@ from panelchurn.operators.preprocess import melt_features
 from panelchurn.operators.price_index import join_price_index
 from panelchurn.plans import inputs
 from panelchurn.plans.cleaning import CLEAN_PANEL_CTE
-from panelchurn.sources import new_run_folder, write_table
+from panelchurn.sources import stable_folder, write_table, write_version
 
 # Reference SQL (DuckDB dialect) for the feature table; FEATURE_TABLE_CTE is
 # reused by the reference SQL of later stages.
@@ -140,17 +140,22 @@ def build_feature_table(spark: SparkSession, folder: str, output_path: str | Non
     """Raw panel and price index to the 13-feature table, written as a table.
 
     Lines the panel checks reject are written to a quarantine table first;
-    the feature table replaces any earlier table at its location.
+    the feature table replaces any earlier table at its location. Without
+    locations, the tables of one input folder always have the same place, and
+    each run leaves a new version there; see ``newest_version``.
     """
-    run = None if output_path and quarantine_path else new_run_folder(spark, "build_feature_table")
+    place = stable_folder(spark, "build_feature_table", folder)
     checked = panel.check_rows(inputs.raw_panel(spark, folder))
-    write_table(
-        panel.rejected_rows(checked).drop("date_value", "issuing_value"),
-        quarantine_path or os.path.join(run, "quarantine"),
-    )
+    rejected = panel.rejected_rows(checked).drop("date_value", "issuing_value")
+    if quarantine_path:
+        write_table(rejected, quarantine_path)
+    else:
+        write_version(rejected, os.path.join(place, "quarantine"))
     table = features.build_features(panel.latest_per_key(checked),
                                     inputs.clean_index(spark, folder))
-    return write_table(table, output_path or os.path.join(run, "features"))
+    if output_path:
+        return write_table(table, output_path)
+    return spark.read.parquet(write_version(table, os.path.join(place, "features")))
 
 
 def join_price_index_job(spark: SparkSession, folder: str) -> DataFrame:

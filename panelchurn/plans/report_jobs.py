@@ -9,8 +9,10 @@ from panelchurn.functions import month_start, safe_ratio
 from panelchurn.operators.medians import exact_medians
 from panelchurn.plans import inputs
 from panelchurn.functions import encode_plan
+from panelchurn.operators import churn
 from panelchurn.operators import panel as panel_ops
 from panelchurn.plans.cleaning import CHECKED_LINES_CTE, CLEAN_PANEL_CTE
+from panelchurn.plans.sql_blocks import SPLIT_ROWS_CTE
 
 # Reference SQL (DuckDB dialect) for the reports.
 MONTHLY_CHURN_RATE_SQL = (
@@ -84,6 +86,15 @@ SELECT reason, count(*) AS lines, count(DISTINCT record_id) AS distinct_lines,
 FROM checked_lines WHERE reason IS NOT NULL GROUP BY reason"""
 )
 
+SURVIVAL_BY_TENURE_SQL = (
+    "WITH" + SPLIT_ROWS_CTE
+    + """,
+c AS (SELECT months_since_issuing, count(*) AS at_risk, count(*) FILTER (WHERE churn = 1) AS churned
+      FROM kept WHERE months_since_issuing IS NOT NULL GROUP BY 1)
+SELECT *, churned / at_risk AS hazard,
+       product(1 - churned / at_risk) OVER (ORDER BY months_since_issuing) AS survival FROM c"""
+)
+
 MONTHLY_AMOUNT_PROFILE_SQL = (
     "WITH" + CLEAN_PANEL_CTE
     + """
@@ -179,6 +190,25 @@ def monthly_amount_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def survival_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers still active after each number of months since their account was opened.
+
+    A product-limit estimate: a customer counts only at the tenures where it has
+    a row up to its first churn, so late entries and early ends don't bias it.
+    """
+    return survival(churn.keep_first_churn(inputs.feature_table(spark, folder)))
+
+
+def survival(kept: DataFrame) -> DataFrame:
+    """The estimate over rows cut at each customer's first churn."""
+    counts = kept.where(F.col("months_since_issuing").isNotNull()).groupBy("months_since_issuing").agg(
+        F.count("*").alias("at_risk"), F.count_if(F.col("churn") == 1).alias("churned"))
+    # One row per tenure, so the running product over all of them is small.
+    hazard = F.col("churned") / F.col("at_risk")
+    return counts.withColumn("hazard", hazard).withColumn(
+        "survival", F.product(1 - F.col("hazard")).over(Window.orderBy("months_since_issuing")))
+
+
 def churn_rate_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and plan code: active customers, first-time churners and their share.
 

@@ -12,6 +12,7 @@ from panelchurn.operators.features import MODEL_FEATURES
 from panelchurn.operators.model import LinearModel, binary_metrics, confusion_counts, explain, score
 from panelchurn.operators.preprocess import GroupMedians, feature_medians, impute, melt_features
 from panelchurn.operators.forecast import latest_rows
+from panelchurn.operators.ranking import with_rank
 from panelchurn.plans import inputs
 from panelchurn.plans.preprocess_jobs import design_stored
 from panelchurn.plans.sql_blocks import DESIGN_LONG_CTE, long_features, scored_long
@@ -135,6 +136,19 @@ SELECT CAST(row_number() OVER (ORDER BY margin DESC, customer_id) AS INTEGER) AS
 FROM latest ORDER BY margin DESC, customer_id LIMIT 100"""
 )
 
+CAMPAIGN_GAINS_SQL = (
+    "WITH" + _TEST_SCORES_CTE
+    + """,
+ranked AS (
+  SELECT churn, CAST(ceil(10.0 * row_number() OVER (ORDER BY margin DESC, customer_id, date) / count(*) OVER ()) AS INTEGER) AS tenth
+  FROM test_scores),
+per_tenth AS (SELECT tenth, count(*) AS rows, count(*) FILTER (WHERE churn = 1) AS churners FROM ranked GROUP BY tenth)
+SELECT *, churners / rows AS churn_share,
+       sum(churners) OVER (ORDER BY tenth) / nullif(sum(churners) OVER (), 0) AS reached_share,
+       (churners / rows) / nullif(sum(churners) OVER () / sum(rows) OVER (), 0) AS lift
+FROM per_tenth"""
+)
+
 TOP_RISK_LIMIT = 100
 
 
@@ -203,6 +217,23 @@ def metrics_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def campaign_gains(spark: SparkSession, folder: str, parts: int = 10) -> DataFrame:
+    """Which share of the churners a campaign reaches if it contacts the riskiest tenth, two tenths and so on."""
+    ranked = with_rank(heldout_scores(spark, folder), [F.desc("margin"), F.asc("customer_id"), F.asc("date")])
+    n = ranked.count()
+    # Whole numbers only: the rank times ten, divided by n and rounded up.
+    tenth = F.expr(f"int((rank * {parts} + {n - 1}) div {max(n, 1)})")
+    counts = ranked.groupBy(tenth.alias("tenth")).agg(F.count("*").alias("rows"), F.count_if(F.col("churn") == 1).alias("churners"))
+    # At most ten rows from here on.
+    total, so_far = Window.partitionBy(), Window.orderBy("tenth")
+    churners = F.sum("churners").over(total)
+    share = F.col("churners") / F.col("rows")
+    return counts.select(
+        "tenth", "rows", "churners", share.alias("churn_share"),
+        F.try_divide(F.sum("churners").over(so_far), churners).alias("reached_share"),
+        F.try_divide(share, churners / F.sum("rows").over(total)).alias("lift"))
+
+
 def heldout_explanations(spark: SparkSession, folder: str) -> DataFrame:
     model = inputs.saved_model(spark, folder)
     test = design_stored(spark, folder).where(F.col("split") == churn.TEST)

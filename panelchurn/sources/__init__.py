@@ -7,7 +7,15 @@ from panelchurn.sources.sinks import (
     write_sorted,
     write_table,
 )
-from panelchurn.sources.storage import checkpoint_root, ensure_checkpoint_dir, new_run_folder
+from panelchurn.sources.storage import (
+    checkpoint_root,
+    ensure_checkpoint_dir,
+    names_in,
+    new_run_folder,
+    newest_version,
+    stable_folder,
+    write_version,
+)
 from panelchurn.sources.tables import (
     INDEX_SCHEMA,
     INDEX_TABLE,
@@ -34,7 +42,9 @@ __all__ = [
     "PANEL_TABLE",
     "checkpoint_root",
     "ensure_checkpoint_dir",
+    "names_in",
     "new_run_folder",
+    "newest_version",
     "read_csv_by_name",
     "read_inputs",
     "read_model_params",
@@ -43,9 +53,11 @@ __all__ = [
     "read_panel",
     "read_price_index",
     "read_table",
+    "stable_folder",
     "table_path",
     "write_csv",
     "write_json_document",
     "write_sorted",
     "write_table",
+    "write_version",
 ]

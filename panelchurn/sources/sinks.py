@@ -8,6 +8,9 @@ that refreshes its output wants.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelchurn.sources.tables import CSV_FORMAT
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
@@ -23,24 +26,16 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
-# Marker for a missing value in CSV files, so that empty text and null stay apart.
-CSV_NULL = "\\N"
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header line, replacing earlier output.
 
-    Nulls are written as ``\\N`` and empty text as ``""``; white space around
+    A null leaves its field empty and empty text is ``""``; white space around
     text is kept, since it can matter (``" Basic"`` is not a known plan).
+    Numbers, dates and times read back unchanged.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", CSV_NULL)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    # Spark's own format of times drops what is below a millisecond.
+    text = [F.col(f"`{f.name}`").cast("string").alias(f.name) for f in df.schema]
+    df.select(*text).write.mode("overwrite").options(**CSV_FORMAT).csv(path)
 
 
 def write_json_document(df: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ columns a job needs are kept downstream; the Parquet scan prunes the rest.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,39 +75,35 @@ def read_model_params(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(path)
 
 
+# How CSV files are read and written: quotes are doubled, and white space around text counts.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Header names of a price index CSV export, and the column each one becomes.
 INDEX_CSV_NAMES = {"Series ID": "series_id", "Year": "year", "Period": "period", "Label": "label",
                    "Value": "value"}
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType,
-                     renames: dict[str, str] | None = None, null_value: str = "\\N") -> DataFrame:
-    """Read a CSV file with a header, binding columns by name rather than position.
+                     renames: dict[str, str] | None = None) -> DataFrame:
+    """Read CSV files with a header, binding columns by name rather than position.
 
     Every column is read as text and cast to its declared type; a declared
-    column missing from the file is null, and unknown columns are dropped.
-    Dates and other text stay text for the cleaning steps to validate. A
-    field equal to ``null_value`` is null; an empty field is empty text,
-    which casts to null for numbers.
+    column missing from the file is an error, and unknown columns are dropped.
+    Dates and other text stay text for the cleaning steps to validate. A field
+    with nothing in it is null, ``""`` is empty text. Text keeps line breaks
+    within quotes, so a file is read by one task: deliver large feeds as many.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("nullValue", null_value)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    # Spark would give null for both; no text equals this one.
+    empty = uuid.uuid4().hex
+    raw = spark.read.options(**CSV_FORMAT, multiLine=True, emptyValue=empty).csv(path)
     for old, new in (renames or {}).items():
         if old in raw.columns:
             raw = raw.withColumnRenamed(old, new)
-    return raw.select(
-        *[
-            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in raw.columns
-             else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"column {', '.join(missing)} is missing in {path}")
+    text = {f.name: F.when(F.col(f"`{f.name}`") == empty, "").otherwise(F.col(f"`{f.name}`")) for f in schema.fields}
+    return raw.select(*[text[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
