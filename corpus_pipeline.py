@@ -38,12 +38,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids in place of its text, and whether they decode to it."""
+    """Each document's token ids in place of its text, and whether they decode to it; columns of the new names give way."""
     vocabulary = bpe.Vocabulary(spark, bpe.default_ranks())
-    others = [c for c in docs.columns if c != "text"]
-    encoded = docs.select(*others, "text", vocabulary.encode(F.col("text")).alias("tokens"))
-    intact = vocabulary.decode(F.col("tokens")) == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.select(*others, "tokens", F.size("tokens").alias("n_tokens"), intact.alias("decodes"))
+    others = [c for c in docs.columns if c not in ("text", "tokens", "n_tokens", "decodes")]
+    coded = docs.select(F.struct(*others).alias("doc"), "text", vocabulary.round_trip(F.col("text")).alias("coded"))
+    intact = F.col("coded.bytes") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return coded.select("doc.*", F.col("coded.ids").alias("tokens"), F.size("coded.ids").alias("n_tokens"), intact.alias("decodes"))
 
 
 STAGES = [

@@ -33,8 +33,10 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 #: The split pattern that belongs to the vocabulary: each match is encoded by itself.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a process keeps, and pairs of tokens whose compatibility it keeps.
-WORDS = 300_000
-PAIRS = 200_000
+WORDS = 150_000
+PAIRS = 100_000
+#: Texts that are held in encoded form at once.
+SLICE = 1000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -138,6 +140,9 @@ class Encoder:
             ids.append(got)
         return b"".join(ids)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
     def _encode_word(self, word: str) -> bytes:
         pieces = [word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else self.split(word)
         return array("i", [i for piece in pieces for i in self.merge(piece.encode())]).tobytes()
@@ -192,6 +197,24 @@ class Vocabulary:
         return joined(ids)
 
 
+    def round_trip(self, text: Column) -> Column:
+        """The token ``ids`` of a text column and the ``bytes`` that they decode to, from one Python process."""
+        shared, digest = self.shared, self.digest
+
+        @F.arrow_udf("struct<ids: array<int>, bytes: binary>")
+        def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = _encoder(digest, shared)
+            for batch in batches:
+                for start in range(0, max(1, len(batch)), SLICE):
+                    parts = [encoder.encode(t) for t in batch.slice(start, SLICE).to_pylist()]
+                    ends = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
+                    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+                    decoded = pa.array([encoder.decode(np.frombuffer(p, np.int32)) for p in parts], pa.binary())
+                    yield pa.StructArray.from_arrays([ids, decoded], ["ids", "bytes"])
+
+        return coded(text)
+
+
 def _encoder(digest: str, shared) -> Encoder:
     """The process's encoder for a vocabulary; it outlives a task, and so do the words it knows."""
     if digest not in _ENCODERS:

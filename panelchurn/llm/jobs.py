@@ -60,9 +60,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, and digests of its token ids and of the bytes they decode to."""
     vocabulary = bpe.Vocabulary(spark, bpe.default_ranks())
-    encoded = read(spark, folder, "documents").select("doc_id", vocabulary.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", vocabulary.decode(F.col("ids")).alias("bytes"))
-    return decoded.select(
+    coded = read(spark, folder, "documents").select("doc_id", vocabulary.round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

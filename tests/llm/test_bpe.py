@@ -42,6 +42,8 @@ def test_columns(spark, docs, texts, reference):
     encoded = docs.select("doc_id", vocabulary.encode(F.col("text")).alias("ids"))
     rows = encoded.select("doc_id", "ids", vocabulary.decode(F.col("ids")).alias("back")).collect()
     source = dict(texts)
+    coded = dict(docs.select("doc_id", vocabulary.round_trip(F.col("text"))).collect())
+    assert all(coded[row.doc_id].ids == row.ids and coded[row.doc_id].bytes == row.back for row in rows)
     assert len(rows) == len(source)
     for row in rows:
         text = source[row.doc_id] or ""
