@@ -30,8 +30,9 @@ from panelchurn.functions import nan_to_null
 
 #: Values inside a bracket that one task may sort.
 HELD = 20_000
-#: Steps of the percentile grid, and the accuracy of its sketch (rank error about 1 / accuracy).
-GRID = 500
+#: Percentiles that can bound a bracket, dense where the middle mostly is, and the accuracy of their sketch
+#: (rank error about 1 / accuracy).
+GRID = (0.1, 0.2, 0.3, 0.4, 0.45, 0.48, 0.495, 0.505, 0.52, 0.55, 0.6, 0.7, 0.8, 0.9)
 ACCURACY = 10_000
 
 
@@ -59,48 +60,50 @@ def _inside(i: int) -> Column:
     return F.when((v > F.col(f"lo{i}")) & (v < F.col(f"hi{i}")), v)
 
 
-def _narrower(bracket: tuple[float, float], grid: list[float] | None, below: int, inside: int, ranks: tuple[int, int], steps: int, held: int):
-    """The bracket between the grid points around the ranks, with a step to spare, and how many values it may hold.
-
-    ``held`` is at least twice ``steps``, so that a step is wider than the rounding of a rank.
-    """
+def _narrower(bracket: tuple[float, float], points: list[float], below: int, inside: int, ranks: tuple[int, int], held: int):
+    """The bracket between the grid points around the ranks, and how many values it may hold."""
     if inside <= held:
         return bracket, inside
     if ranks[1] < below or ranks[0] >= below + inside:
         # The middle is a frequent value on an edge.
         return (bracket[ranks[1] >= below],) * 2, 0
-    first = (ranks[0] - below) * steps // inside - 1
-    last = ceil((ranks[1] - below + 1) * steps / inside) + 1
-    low = grid[first] if first > 0 else bracket[0]
-    high = grid[last] if last < steps else bracket[1]
-    # Sketch and rounding can move an edge by less than a step each.
-    return (low, high), inside * (last - first + 2) // steps
+    # The sketch and the rounding of ranks can move a point by less than this.
+    spare = 2 / ACCURACY + 2 / inside
+    first, last = (ranks[0] - below) / inside - spare, (ranks[1] - below) / inside + spare
+    low = max((i for i, share in enumerate(GRID) if share <= first), default=None)
+    high = min((i for i, share in enumerate(GRID) if share >= last), default=None)
+    width = (1 if high is None else GRID[high]) - (0 if low is None else GRID[low])
+    edges = (bracket[0] if low is None else points[low], bracket[1] if high is None else points[high])
+    return edges, int(inside * (width + 2 * spare))
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), *,
-                  held: int = HELD, grid_steps: int = GRID) -> DataFrame:
+                  held: int = HELD) -> DataFrame:
     """Per group and column: group..., ``position`` (from 1), ``feature``, ``non_null`` and the exact ``median``.
 
     An even count gives the mean of the two middle values, no values give null.
     """
     values = _values(df, columns, group_cols)
     groups = [c for c in values.columns if c[0] == "g"]
-    grid = [i / grid_steps for i in range(grid_steps + 1)]
     numbers = range(len(columns))
-    counts = values.groupBy(*groups).agg(*(F.count(f"v{i}") for i in numbers)).collect()
-    counts = {tuple(row[: len(groups)]): row[len(groups) :] for row in counts}
-    ranks = {key: [((n - 1) // 2, n // 2) for n in row] for key, row in counts.items()}
-    brackets = {key: [(-inf, inf)] * len(columns) for key in counts}
-    most = max((n for row in counts.values() for n in row), default=0)
+    whole = [c for i in numbers for c in (F.count(f"v{i}"), F.percentile_approx(f"v{i}", list(GRID), ACCURACY))]
+    counts, ranks, brackets, most = {}, {}, {}, 0
+    for row in values.groupBy(*groups).agg(*whole).collect():
+        key, parts = tuple(row[: len(groups)]), row[len(groups) :]
+        counts[key] = parts[::2]
+        ranks[key] = [((n - 1) // 2, n // 2) for n in counts[key]]
+        first = [_narrower((-inf, inf), points, 0, n, r, held) for n, points, r in zip(counts[key], parts[1::2], ranks[key])]
+        brackets[key] = [bracket for bracket, _ in first]
+        most = max(most, *(left for _, left in first))
     while most > held:
-        within = [(F.count_if(F.col(f"v{i}") <= F.col(f"lo{i}")), F.count(_inside(i)), F.percentile_approx(_inside(i), grid, ACCURACY)) for i in numbers]
+        within = [(F.count_if(F.col(f"v{i}") <= F.col(f"lo{i}")), F.count(_inside(i)), F.percentile_approx(_inside(i), list(GRID), ACCURACY)) for i in numbers]
         found = _bracketed(values, brackets, groups).groupBy(*groups).agg(*(c for three in within for c in three)).collect()
         most = 0
         for row in found:
             key, parts = tuple(row[: len(groups)]), row[len(groups) :]
             for i in numbers:
                 below, inside, points = parts[3 * i : 3 * i + 3]
-                brackets[key][i], left = _narrower(brackets[key][i], points, below, inside, ranks[key][i], grid_steps, held)
+                brackets[key][i], left = _narrower(brackets[key][i], points, below, inside, ranks[key][i], held)
                 most = max(most, left)
     medians = _middle_values(values, brackets, ranks, groups) if counts else {}
     fields = [T.StructField(c, df.schema[c].dataType) for c in group_cols]
@@ -111,27 +114,22 @@ def exact_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[st
 
 def _middle_values(values: DataFrame, brackets: dict, ranks: dict, groups: list[str]) -> dict[tuple, list[float | None]]:
     """The last pass: the mean of the values at the two middle ranks, which lie in the brackets."""
-    numbers = range(len(next(iter(brackets.values()))))
-    parts = []
-    for i in numbers:
-        v, low, high = F.col(f"v{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")
-        parts += [F.count_if(v < low).alias(f"under{i}"), F.count_if(v <= low).alias(f"below{i}"), F.count_if(v <= high).alias(f"upto{i}"),
-                  F.count(v).alias(f"n{i}"), F.sort_array(F.collect_list(_inside(i))).alias(f"inside{i}"),
-                  F.first(low).alias(f"lo{i}"), F.first(high).alias(f"hi{i}")]
-    found = _bracketed(values, brackets, groups).groupBy(*groups).agg(*parts)
-
-    def at(i: int, rank: Column) -> Column:
-        place = (rank - F.col(f"below{i}")).cast("int")
-        return F.when(place < 0, F.col(f"lo{i}")).otherwise(F.coalesce(F.get(f"inside{i}", place), F.col(f"hi{i}")))
-
-    picked = []
-    for i in numbers:
-        n = F.col(f"n{i}")
-        first, second = F.floor((n - 1) / 2), F.floor(n / 2)
-        sound = (F.col(f"under{i}") <= first) & (second < F.col(f"upto{i}"))
-        lost = F.raise_error(F.lit("a percentile sketch was less accurate than it promises")).cast("double")
-        picked.append(F.when(n > 0, F.when(sound, (at(i, first) + at(i, second)) / 2).otherwise(lost)))
-    return {tuple(row[: len(groups)]): list(row[len(groups) :]) for row in found.select(*groups, *picked).collect()}
+    parts, picked = [], []
+    for i in range(len(next(iter(brackets.values())))):
+        parts += [
+            f"count_if(v{i} < lo{i}) AS under{i}", f"count_if(v{i} <= lo{i}) AS below{i}", f"count_if(v{i} <= hi{i}) AS upto{i}",
+            f"count(v{i}) AS n{i}", f"first(lo{i}) AS lo{i}", f"first(hi{i}) AS hi{i}",
+            f"sort_array(collect_list(v{i}) FILTER (WHERE v{i} > lo{i} AND v{i} < hi{i})) AS inside{i}",
+        ]
+        first, second = (
+            f"if({rank} < below{i}, lo{i}, coalesce(get(inside{i}, int({rank} - below{i})), hi{i}))"
+            for rank in (f"(n{i} - 1) div 2", f"n{i} div 2")
+        )
+        sound = f"under{i} <= (n{i} - 1) div 2 AND n{i} div 2 < upto{i}"
+        lost = "raise_error('a percentile sketch was less accurate than it promises')"
+        picked.append(f"CASE WHEN n{i} > 0 THEN if({sound}, ({first} + {second}) / 2, double({lost})) END")
+    found = _bracketed(values, brackets, groups).groupBy(*groups).agg(*map(F.expr, parts)).selectExpr(*groups, *picked)
+    return {tuple(row[: len(groups)]): list(row[len(groups) :]) for row in found.collect()}
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), accuracy: int = ACCURACY) -> DataFrame:

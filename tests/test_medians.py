@@ -19,7 +19,7 @@ def _expected(values):
     return (len(present), float(np.median(present)) if present else None)
 
 
-@pytest.mark.parametrize("held", [20_000, 1000, 150])
+@pytest.mark.parametrize("held", [20_000, 150, 20])
 def test_exact_medians_match_numpy(spark, held):
     rng = np.random.default_rng(7)
     groups = {
@@ -34,7 +34,7 @@ def test_exact_medians_match_numpy(spark, held):
         "far": [float("-inf")] * 3 + [1.0] * 700 + [float("inf")] * 900,
     }
     frame = _frame(spark, groups).withColumn("opposite", -F.col("value"))
-    rows = exact_medians(frame, ["value", "opposite"], ["g"], held=held, grid_steps=64).collect()
+    rows = exact_medians(frame, ["value", "opposite"], ["g"], held=held).collect()
     got = {r["g"]: (r["non_null"], r["median"]) for r in rows if r["position"] == 1}
     assert {r["g"]: r["median"] and -r["median"] for r in rows if r["feature"] == "opposite"} == {g: m for g, (_, m) in got.items()}
     for g, values in groups.items():
@@ -75,8 +75,8 @@ def test_approx_feature_medians_rank_bound(spark, small_folder):
 
 def test_whole_tables(spark):
     frame = _frame(spark, {"a": range(1001), None: range(1000)})
-    assert exact_medians(frame, ["value"], held=50, grid_steps=20).collect()[0].median == 500.0
-    by_group = exact_medians(frame, ["value"], ["g"], held=50, grid_steps=20).collect()
+    assert exact_medians(frame, ["value"], held=50).collect()[0].median == 500.0
+    by_group = exact_medians(frame, ["value"], ["g"], held=50).collect()
     assert {r.g: r.median for r in by_group} == {"a": 500.0, None: 499.5}
     assert exact_medians(frame.where("false"), ["value"], ["g"]).collect() == []
     assert exact_medians(frame.where("false"), ["value"]).collect()[0].median is None
