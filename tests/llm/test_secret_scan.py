@@ -6,6 +6,7 @@ import math
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import pytest
@@ -74,6 +75,31 @@ def test_window_entropy_is_exact(spark):
         assert row.e == pytest.approx(want, abs=1e-9)
 
 
+def test_very_long_texts(spark):
+    rng = random.Random(7)
+    # Made-up content: an embedded image, words joined by hyphens, and a file of checksums.
+    # Without x, as a long random text would hold the placeholder "xxxx" by chance.
+    image = "".join(rng.choices((string.ascii_letters + string.digits + "+/").translate({120: None, 88: None}), k=1_000_000))
+    sums = "\n".join("".join(rng.choices("0123456789abcdef", k=64)) for _ in range(20_000))
+    texts = [image, "-".join(["word"] * 200_000), sums]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, _base int, _random int")
+    began = time.monotonic()
+    found = {r.doc_id: r.secrets for r in find_secrets(docs).collect()}
+    assert time.monotonic() - began < 120
+    assert [tuple(s) for s in found[0]] == [(0, KINDS.index("entropy"), len(image))]
+    assert found[1] == []
+    assert [tuple(s) for s in found[2]] == [(65 * i, KINDS.index("hex"), 65 * i + 64) for i in range(20_000)]
+
+
+def test_candidates_that_touch_other_spans_are_left_out(spark):
+    key = "q9Zx7LmP2vRt5KsW8bNc4Y"  # made up
+    digits = "0123456789abcdef" * 2
+    texts = [f"{key} token={key} {key}", f"{key}/{digits} {key}", f"{digits}/{key}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_secrets(docs).select("doc_id", span_list(F.col("secrets")).alias("spans")).collect()}
+    assert got == {0: "entropy:0:22,assign:23:51,entropy:52:74", 1: "hex:23:55,entropy:56:78", 2: "hex:0:32"}
+
+
 def test_plan_has_no_python_and_empty_tables_pass(docs, no_docs):
     found = find_secrets(docs)
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
