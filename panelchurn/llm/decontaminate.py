@@ -5,14 +5,16 @@ edits, say k. Cut into k + 1 pieces, at least one of them must occur in the
 text unchanged. One automaton finds the pieces of all items in a single pass
 over a text; around each hit, Myers' bit-parallel distance decides.
 
-Case and runs of white space don't count. Items shorter than ``min_chars`` must
-occur without edits and between word boundaries. A short item of a single word is
-no proof of a leak and is left out, as are null ones. Null and empty
-texts have no leaks, and an empty benchmark leaves every text clean.
+Case and runs of white space don't count. Items too short for an edit must stand
+between word boundaries, where the script has any. An item of a single word is
+no proof of a leak and is left out, as are null ones; in scripts without spaces,
+each four characters count as a word. Null and empty texts have no leaks, and an
+empty benchmark leaves every text clean.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -22,7 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 ERROR_SHARE = 0.1
-MIN_CHARS = 30
+#: Thai, Lao, Myanmar, Khmer, Japanese syllables and Chinese characters: scripts that set no spaces between words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]{{1,4}}|\d+|[^\W\d_{UNSPACED}]+")
+SPACED_LETTER = re.compile(rf"[^\W_{UNSPACED}]")
 #: Characters of benchmark text that executors hold at once; a larger benchmark is searched in several blocks.
 BLOCK_CHARS = 4_000_000
 
@@ -40,18 +45,23 @@ def cut(text: str, pieces: int) -> list[tuple[int, str]]:
     return [(a, text[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
+def has_words(text: str) -> bool:
+    """Whether ``text`` has two words at least."""
+    words = WORD.finditer(text)
+    return next(words, None) is not None and next(words, None) is not None
+
+
 def _stands_alone(text: str, start: int, end: int) -> bool:
     """Whether no word goes on over either end of ``text[start:end]``."""
-    return not (text[max(0, start - 1) : start + 1].isalnum() and start) and not (text[end - 1 : end + 1].isalnum() and end < len(text))
+    return not any(0 < at < len(text) and all(map(SPACED_LETTER.match, text[at - 1 : at + 1])) for at in (start, end))
 
 
 class Item:
     """One benchmark item, ready to be compared with a stretch of text."""
 
-    def __init__(self, item_id: int, text: str, error_share: float, min_chars: int = MIN_CHARS):
+    def __init__(self, item_id: int, text: str, error_share: float):
         self.item_id, self.text = item_id, text
-        self.short = len(text) < min_chars
-        self.budget = 0 if self.short else int(len(text) * error_share)
+        self.budget = int(len(text) * error_share)
         # Of twice as many pieces, each edit spoils one at most.
         self.halves = [part for _, part in cut(text, 2 * (self.budget + 1))]
         self.places: dict[str, int] = {}
@@ -87,8 +97,8 @@ class Item:
 class Matcher:
     """An automaton over the pieces of all items."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float, min_chars: int):
-        self.items = [Item(item_id, text, error_share, min_chars) for item_id, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_share: float):
+        self.items = [Item(item_id, text, error_share) for item_id, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, item in enumerate(self.items):
             for offset, piece in cut(item.text, item.budget + 1):
@@ -110,7 +120,7 @@ class Matcher:
                     continue
                 tried.add((number, start))
                 item = self.items[number]
-                if item.short and not _stands_alone(text, start, end + 1):
+                if not item.budget and not _stands_alone(text, start, end + 1):
                     continue
                 edits = item.distance(text[max(0, start - item.budget) : start + len(item.text) + item.budget])
                 if edits is not None:
@@ -120,7 +130,7 @@ class Matcher:
 
 
 def leaks_column(benchmark: DataFrame, text: Column, item_id: str = "item_id", item_text: str = "text",
-                 error_share: float = ERROR_SHARE, min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS) -> Column:
+                 error_share: float = ERROR_SHARE, block_chars: int = BLOCK_CHARS) -> Column:
     """Array of the benchmark items that ``text`` holds, each with its edit distance."""
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -129,16 +139,16 @@ def leaks_column(benchmark: DataFrame, text: Column, item_id: str = "item_id", i
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         texts = sorted({(row.id if row.id is not None else -1, normalized(row.text)) for row in rows})
-        columns.append(_search([(i, t) for i, t in texts if len(t) >= min_chars or " " in t], benchmark, error_share, min_chars)(text))
+        columns.append(_search([(i, t) for i, t in texts if has_words(t)], benchmark, error_share)(text))
     return F.concat(*columns) if columns else F.lit(None).cast(LEAKS)
 
 
-def _search(items: list[tuple[int, str]], benchmark: DataFrame, error_share: float, min_chars: int):
+def _search(items: list[tuple[int, str]], benchmark: DataFrame, error_share: float):
     shared = benchmark.sparkSession.sparkContext.broadcast(items)
 
     @F.arrow_udf(LEAKS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = Matcher(shared.value, error_share, min_chars) if shared.value else None
+        matcher = Matcher(shared.value, error_share) if shared.value else None
         for texts in batches:
             yield pa.array([matcher.leaks(t) if t and matcher else [] for t in texts.to_pylist()], LEAKS_ARROW)
 

@@ -58,12 +58,16 @@ def test_distance_of_one_item():
         assert item.distance(text) == (distance if distance <= item.budget else None)
 
 
-def test_short_items_are_found_word_for_word(spark):
-    benchmark = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "art of war"), (3, "war")], "item_id long, text string")
-    texts = ["He asked: who  wrote\nFaust? Nobody knew.", "who wrote Faost?", "The art of war.", "a part of war", "art of warfare, art of war"]
+def test_short_items(spark):
+    items = [(1, "Who wrote Faust?"), (2, "I am he"), (3, "war"), (4, "2024"), (5, "中国最长的河流是哪一条河流？"), (6, "日本の首都は"), (7, "中国")]
+    texts = [
+        "He asked: who  wrote\nFaust? Nobody knew.", "who wrote Faost?", "So I am he.", "Hi am hers, i am hex", "war in 2024",
+        "问题：中国最长的河流是哪一条河流？答案", "昔の日本の首都はどこ", "中国",
+    ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {tuple(r) for r in find_leaks(docs, benchmark).collect()} == {(0, 1, 0), (2, 2, 0), (4, 2, 0)}
-    assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {1, 3}
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert {tuple(r) for r in find_leaks(docs, benchmark).collect()} == {(0, 1, 0), (1, 1, 1), (2, 2, 0), (5, 5, 0), (6, 6, 0)}
+    assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {3, 4, 7}
 
 
 def test_empty_tables(docs, no_docs, spark):
