@@ -100,6 +100,8 @@ def fit_trees(labelled: DataFrame, label: str, sample: int = SAMPLE) -> GBTClass
         return float(next(iter(counts), 0))
     share = min(1.0, sample / sum(counts.values()))
     drawn = labelled.where(F.pmod(F.xxhash64("url"), F.lit(2**40)) <= int(share * 2**40))
+    # Stored, as each round of the trees reads it again.
+    drawn = drawn.select("features", label).checkpoint()
     return GBTClassifier(featuresCol="features", labelCol=label, maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=1).fit(drawn)
 
 
