@@ -202,13 +202,13 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_column: str = "doc_id"
     replaces a column of that name. Only texts that lose lines go through Python.
     """
     doc, version = _identity(id_column, text)
-    keyed = docs.withColumn("line_dedup", F.struct(doc, version))
-    keep = bitmaps.select(F.struct("doc", "version").alias("line_dedup"), F.col("keep").alias("line_dedup_keep"))
-    joined = keyed.join(keep, "line_dedup", "left")
-    whole = F.coalesce(F.col(text), F.lit(""))
-    part = _kept(F.when(F.col("line_dedup_keep").isNotNull(), F.col(text)), F.col("line_dedup_keep"))
+    others = [c for c in docs.columns if c not in (text, "line_dedup")]
+    packed = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"), F.struct(doc, version).alias("key"))
+    joined = packed.join(bitmaps.select(F.struct("doc", "version").alias("key"), "keep"), "key", "left")
+    whole = F.coalesce("text", F.lit(""))
     n_lines = F.length(whole) - F.length(F.replace(whole, F.lit("\n"), F.lit(""))) + 1
-    result = joined.withColumn("line_dedup_keep", part).withColumn(
-        "line_dedup", F.struct(n_lines.cast("long").alias("n_lines"), F.col("line_dedup_keep.n_dropped").cast("long").alias("n_dropped"))
-    )
-    return result.withColumn(text, F.coalesce(F.col("line_dedup_keep.text"), F.col(text))).select(*(c for c in docs.columns if c != "line_dedup"), "line_dedup")
+    part = joined.select("row", "text", n_lines.alias("n_lines"), _kept(F.when(F.col("keep").isNotNull(), F.col("text")), F.col("keep")).alias("part"))
+    counts = F.struct(F.col("n_lines").cast("long").alias("n_lines"), F.col("part.n_dropped").cast("long").alias("n_dropped"))
+    kept = F.coalesce("part.text", "text")
+    return part.select(
+        *((kept if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c != "line_dedup"), counts.alias("line_dedup"))

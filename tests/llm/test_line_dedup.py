@@ -92,3 +92,11 @@ def test_runs_cut_at_any_place_give_the_same_lines(seed):
 def test_null_text_is_one_empty_line(docs):
     row = apply_bitmaps(docs, keep_bitmaps(docs)).where(F.col("doc_id") == 0).first()
     assert (row.line_dedup.n_lines, row.line_dedup.n_dropped) == (1, 0)
+
+
+def test_columns_with_clashing_names_stay(spark):
+    line = "a line that is certainly long enough to be looked at"
+    docs = spark.createDataFrame([(i, line, i, "k", "r") for i in range(5)], "doc_id long, text string, line_dedup_keep int, keep string, row string")
+    kept = apply_bitmaps(docs, keep_bitmaps(docs))
+    assert kept.columns == [*docs.columns, "line_dedup"]
+    assert {tuple(r)[:5] for r in kept.collect()} == {(i, line if i == 4 else "", i, "k", "r") for i in range(5)}
