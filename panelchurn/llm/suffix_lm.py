@@ -41,7 +41,7 @@ MIN_GAIN = 10.0
 PRIOR = 4.0
 END = b"\n"
 #: Tokens in a block; a longer text makes a block of its own. Bytes scored at once, and in one row of the scored matrix.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 SCORED_BYTES = 2_000_000
 #: Parts of the tree besides one for each block.
 PARTS = 32
@@ -278,10 +278,10 @@ def _tree_scores(batch: pa.RecordBatch, row: int) -> np.ndarray:
 
 def word_counts(blocks: DataFrame) -> DataFrame:
     """For each block, how often all learnt texts hold each of its words; ``n_first`` adds up to the number of distinct words."""
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "word"))
-    every = "over (partition by word.words)"
-    counted = words.select(
-        "block", "at", F.expr(f"sum(word.counts) {every}").alias("n"), F.expr(f"min(block) {every} = block").alias("first"))
+    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "word")).select("block", "at", "word.*")
+    # Summed before the shuffle and joined back, as every block holds the commonest words.
+    totals = words.groupBy("words").agg(F.sum("counts").alias("n"), F.min("block").alias("first_block"))
+    counted = words.drop("counts").join(totals, "words").withColumn("first", F.col("block") == F.col("first_block"))
     return counted.groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("at", "n"))).alias("known"),
         F.count_if(F.col("first") & (F.col("n") > 0)).alias("n_first"))
