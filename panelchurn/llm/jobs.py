@@ -118,8 +118,10 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of likely secrets in each document, with counts by kind and a digest of those that patterns find."""
     found = secret_scan.find_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+    # Spark passes the place in the array to a function's second parameter, so the ranks are taken out first.
+    ranks = F.transform("secrets", lambda s: s["rank"])
     of_kind = [
-        F.size(F.filter("secrets", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}")
+        (F.size("secrets") - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{kind}")
         for k, kind in enumerate(secret_scan.KINDS)
     ]
     base = F.filter("secrets", lambda s: s["rank"] < len(secret_scan.BASE_KINDS))

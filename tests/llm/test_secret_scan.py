@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from panelchurn.llm.jobs import document_secrets
 from panelchurn.llm.secret_scan import KINDS, WINDOW, find_secrets, span_list, top_entropy
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -38,6 +39,15 @@ def test_patterns(spark):
         assert row.start == 1
 
 
+def test_counts_by_kind(spark, tmp_path):
+    digits = "0123456789abcdef" * 2
+    texts = [f"token=abcdef1 secret: abcdef2 {digits}", "AKIA" + "Z9" * 8, f"{digits} {digits} password=hunter22", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = document_secrets(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in rows} == {0: (2, 0, 1), 1: (0, 1, 0), 2: (1, 0, 2), 3: (0, 0, 0)}
+
+
 def test_random_strings_are_found_and_allowed_ones_are_not(spark):
     texts = [
         "see é q9Zx7LmP2vRt5KsW8bNc4Y end", "donaudampfschifffahrtsgesellschaftskapitaen", "zzzzzzzzzzzzzzzzzzzzzzzzzzz1",
