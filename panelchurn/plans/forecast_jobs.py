@@ -363,9 +363,9 @@ def csv_inference(spark: SparkSession, panel_csv: str, index_csv: str, model: Li
     feed is an error that names it.
     """
     raw, index = read_panel_csv(spark, panel_csv), read_price_index_csv(spark, index_csv)
-    table = inputs.stored(add_snapshot_lags(build_features(clean_panel(raw), clean_price_index(index))))
+    table = inputs.stored_table(add_snapshot_lags(build_features(clean_panel(raw), clean_price_index(index))))
     write_csv(table.select(*FEATURE_TABLE_COLUMNS), os.path.join(output_folder, "features"))
-    future = inputs.stored(future_rows(latest_rows(table), horizons))
+    future = inputs.stored_table(future_rows(latest_rows(table), horizons))
     for name, rows in (("current", table.withColumn("horizon", F.lit(0))), ("future", future)):
         predicted = predict_beside(rows, model, "horizon").withColumn("customer_id", customer_key_text("customer_id"))
         write_csv(predicted.select(*CSV_OUTPUT.names), os.path.join(output_folder, name))

@@ -17,10 +17,12 @@ from panelchurn.sources import (
     MODEL_TABLE,
     PANEL_TABLE,
     ensure_checkpoint_dir,
+    new_run_folder,
     read_model_params,
     read_panel,
     read_price_index,
     table_path,
+    write_table,
 )
 
 
@@ -43,6 +45,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_table(df: DataFrame) -> DataFrame:
+    """Like ``stored``, but as a Parquet table, for jobs that then read few columns or store very many rows.
+
+    It takes a fraction of the space. Windows and groups by the same key shuffle the rows again.
+    """
+    return write_table(df, new_run_folder(df.sparkSession, "stored"))
+
+
 def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valid line of each customer and month."""
     return panel.clean_panel(raw_panel(spark, folder))

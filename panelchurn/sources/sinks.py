@@ -27,7 +27,7 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header line, replacing earlier output.
+    """Write ``df`` as gzip-compressed CSV files with a header line, replacing earlier output.
 
     A null leaves its field empty and empty text is ``""``; white space around
     text is kept, since it can matter (``" Basic"`` is not a known plan).
@@ -35,7 +35,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     # Spark's own format of times drops what is below a millisecond.
     text = [F.col(f"`{f.name}`").cast("string").alias(f.name) for f in df.schema]
-    df.select(*text).write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+    df.select(*text).write.mode("overwrite").options(**CSV_FORMAT, compression="gzip").csv(path)
 
 
 def write_json_document(df: DataFrame, path: str) -> None:

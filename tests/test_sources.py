@@ -60,3 +60,10 @@ def test_tables_round_trip_and_sorted_export(spark, small_folder):
                           .select("customer_id", "date").toLocalIterator()]
     assert in_file_order == sorted(in_file_order)
     assert len(in_file_order) == ordered.count() == panel.count()
+
+
+def test_csv_files_take_little_space(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("id AS customer_id", "'2024-01-01' AS date", "id % 7 / 3 AS amount").coalesce(1)
+    write_csv(rows, str(tmp_path / "rows"))
+    assert sum(f.stat().st_size for f in (tmp_path / "rows").glob("part-*")) < 500_000
+    assert spark.read.csv(str(tmp_path / "rows"), header=True).count() == 50_000
