@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A panel date is a four-digit year, a one- or two-digit month and a one- or
 # two-digit day joined by '-', with nothing around it.
-YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,7 +22,8 @@ def parse_ymd(c: str | Column) -> Column:
     than an error, so one bad line cannot fail a whole job.
     """
     text = _col(c)
-    return F.when(text.rlike(YMD_PATTERN), F.try_to_date(text, "yyyy-M-d"))
+    # A cast reads these texts several times as fast as a date format does.
+    return F.when(text.rlike(YMD_PATTERN), text.try_cast("date"))
 
 
 def month_start(c: str | Column) -> Column:

@@ -31,6 +31,7 @@ def test_parse_ymd_accepts_only_real_dash_dates(spark):
         "n/a": None,
         " 2023-07-01": None,
         "2023-07-01 ": None,
+        "2023-07-01\n": None,
         "2023-007-01": None,
         "02023-07-01": None,
         None: None,
