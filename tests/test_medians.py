@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelchurn.operators import medians
 from panelchurn.operators.medians import approx_medians, exact_medians
 
 
@@ -46,6 +47,19 @@ def test_exact_medians_match_numpy(spark, held):
             assert got[g][1] == pytest.approx(med, rel=1e-12, abs=1e-12)
 
 
+def test_brackets_come_from_a_part_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(medians, "SAMPLE", 500)
+    rng = np.random.default_rng(5)
+    groups = {"a": list(rng.normal(0.0, 1.0, 30_001)), "b": list(rng.integers(0, 9, 20_000)), "c": [7.0]}
+    frame = _frame(spark, groups)
+    shares = []
+    sample = type(frame).sample
+    monkeypatch.setattr(type(frame), "sample", lambda self, share, seed: shares.append(share) or sample(self, share, seed=seed))
+    rows = exact_medians(frame, ["value"], ["g"], held=3000).collect()
+    assert {r.g: r.median for r in rows} == {g: np.median(values) for g, values in groups.items()}
+    assert shares and max(shares) < 0.5
+
+
 def test_approx_median_rank_is_close(spark):
     rng = np.random.default_rng(3)
     values = list(rng.normal(100.0, 15.0, 20_000))
