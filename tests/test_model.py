@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelchurn.operators.features import MODEL_FEATURES
+from panelchurn.operators import model
 from panelchurn.operators.model import LinearModel, binary_metrics, confusion_counts, explain, fit_logistic, score
 from panelchurn.operators.preprocess import class_weights, fit_scaler, standardize
 from panelchurn.plans import inputs
@@ -113,3 +114,19 @@ def test_fit_needs_few_passes_over_correlated_features(spark):
     beta = _newton(x, y.astype(float), np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum()))))
     assert np.allclose([*coefficients, intercept], beta, atol=1e-8)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few passes")) < 40
+
+
+def test_large_fit_starts_from_a_part_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(model, "START_ROWS", 300)
+    sums, passes = model._fit_sums, []
+    monkeypatch.setattr(model, "_fit_sums", lambda rows, beta: passes.append(rows.count()) or sums(rows, beta))
+    rng = np.random.default_rng(9)
+    n, features = 6000, ["f1", "f2", "f3"]
+    x = rng.normal(0, 1, (n, 3))
+    y = (rng.random(n) < 1 / (1 + np.exp(4 - x @ [3.0, -2.0, 1.0]))).astype(int)
+    df = inputs.stored(spark.createDataFrame([(*map(float, x[i]), int(y[i])) for i in range(n)], [*features, "churn"]))
+    coefficients, intercept = fit_logistic(df, class_weights(df), features)
+    beta = _newton(x, y.astype(float), np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum()))))
+    assert np.allclose([*coefficients, intercept], beta, atol=1e-8)
+    assert passes.count(n) <= 5
+    assert max(p for p in passes if p < n) < 1000
