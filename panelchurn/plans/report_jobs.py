@@ -215,17 +215,19 @@ def churn_rate_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     A churner counts under the plan of its first churn row; a plan text that
     is not a known tier counts under a null code.
     """
-    panel = inputs.clean_panel(spark, folder)
-    first = F.min(F.when(F.col("churn") == 1, F.col("date"))).over(Window.partitionBy("customer_id"))
-    coded = panel.select(
-        "customer_id", "date",
-        encode_plan("plan_type").cast("int").alias("plan_code"),
-        (F.col("date") == first).alias("first_churn"),
-    )
-    counts = coded.groupBy(month_start("date").alias("month_start"), "plan_code").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct(F.when(F.col("first_churn"), F.col("customer_id"))).alias("first_churns"),
+    coded = inputs.clean_panel(spark, folder).select(
+        "customer_id", "date", "churn", month_start("date").alias("month_start"), encode_plan("plan_type").cast("int").alias("plan_code"))
+    # One sort by customer serves both marks, so no task has to remember the customers that it has counted.
+    rows = Window.partitionBy("customer_id").orderBy("month_start", "plan_code", "date")
+    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = F.struct("month_start", "plan_code")
+    marked = coded.select(
+        "month_start", "plan_code",
+        (~F.lag(group).over(rows).eqNullSafe(group)).alias("new"),
+        (F.col("date") == F.min(F.when(F.col("churn") == 1, F.col("date"))).over(whole)).alias("first_churn"),
     )
+    counts = marked.groupBy("month_start", "plan_code").agg(
+        F.count_if("new").alias("customers"), F.count_if("first_churn").alias("first_churns"))
     return counts.withColumn("churn_rate", F.col("first_churns") / F.col("customers"))
 
 
