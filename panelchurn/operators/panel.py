@@ -120,17 +120,16 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     Exact copies share a record id, so distinct lines are distinct record ids.
     ``distinct_amounts`` ignores null and NaN amounts.
     """
-    checked = check_rows(raw)
-    valid = F.col("reason").isNull()
-    return (
-        checked.groupBy("customer_id", F.col("date_value").alias("date"))
-        .agg(
-            F.count_distinct(F.when(valid, F.col("record_id"))).alias("lines"),
-            F.count_distinct(F.when(valid, nan_to_null("transaction_amount"))).alias("distinct_amounts"),
-            F.min(F.when(valid, F.col("loaded_at"))).alias("first_loaded"),
-            F.max(F.when(valid, F.col("loaded_at"))).alias("last_loaded"),
-        )
-        .where(F.col("lines") >= 2)
+    key = ["customer_id", "date"]
+    lines = valid_rows(check_rows(raw)).select(
+        "customer_id", F.col("date_value").alias("date"), "record_id", nan_to_null("transaction_amount").alias("amount"), "loaded_at")
+    # Most keys have a single line. Two numbers per key find the others, so distinct values are kept for these only.
+    several = lines.groupBy(*key).agg(F.min("record_id").alias("first"), F.max("record_id").alias("last")).where("first < last")
+    return lines.join(several, key, "left_semi").groupBy(*key).agg(
+        F.count_distinct("record_id").alias("lines"),
+        F.count_distinct("amount").alias("distinct_amounts"),
+        F.min("loaded_at").alias("first_loaded"),
+        F.max("loaded_at").alias("last_loaded"),
     )
 
 

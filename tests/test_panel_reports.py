@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from panelchurn.operators.panel import clean_panel, duplicate_keys, late_loads
+from panelchurn.plans import inputs, report_jobs
 from panelchurn.sources import PANEL_SCHEMA
 
 T = dt.datetime
@@ -41,3 +42,26 @@ def test_corrections_keep_the_latest_line(spark):
     d = duplicate_keys(feed).first()
     assert (d["lines"], d["distinct_amounts"], d["first_loaded"], d["last_loaded"]) == (
         3, 2, T(2023, 3, 2), T(2023, 3, 9))
+
+
+def test_plan_report_counts_customers_without_keeping_them(spark, monkeypatch):
+    day = dt.date
+    rows = [(1, day(2023, 1, 1), "Basic", 0), (1, day(2023, 1, 9), "Basic", 1), (1, day(2023, 1, 20), "Gold", 1),
+            (2, day(2023, 1, 1), "Basic", 0), (2, day(2023, 2, 1), "Gold", 1), (3, day(2023, 2, 1), None, None)]
+    monkeypatch.setattr(inputs, "clean_panel", lambda *_: spark.createDataFrame(rows, "customer_id long, date date, plan_type string, churn int"))
+    report = report_jobs.churn_rate_by_plan(spark, "")
+    january, february = day(2023, 1, 1), day(2023, 2, 1)
+    assert {(r.month_start, r.plan_code): (r.customers, r.first_churns) for r in report.collect()} == {
+        (january, 1): (2, 1), (january, None): (1, 0), (february, None): (2, 1)}
+    # Counting distinct values would copy each row for each of the counts.
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_repeated_keys_have_their_lines_counted(spark):
+    loaded = dt.datetime(2023, 2, 2)
+    lines = [(1, 7, "2023-01-01", 5.0), (1, 7, "2023-01-01", 5.0), (2, 8, "2023-01-01", 5.0), (3, 8, "2023-1-1", float("nan")),
+             (4, 8, "2023-01-01", 6.0), (5, None, "2023-01-01", 1.0), (6, None, "2023-01-01", 2.0)]
+    raw = spark.createDataFrame([(i, c, d, None, None, a, 0, loaded) for i, c, d, a in lines], PANEL_SCHEMA)
+    found = duplicate_keys(raw)
+    assert [tuple(r) for r in found.collect()] == [(8, dt.date(2023, 1, 1), 3, 2, loaded, loaded)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
