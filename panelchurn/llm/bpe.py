@@ -7,8 +7,8 @@ as a dead end. Each position becomes a dead end once at most, so the time is
 linear in a text's length. Two tokens can stand side by side if merging their
 joined bytes gives them back; the answer is kept for each pair.
 
-The longest matches come from an Aho-Corasick automaton over text, for which
-bytes are mapped to the Latin-1 characters of the same number. Null and empty
+The longest matches in long pieces come from an Aho-Corasick automaton over text,
+for which bytes are mapped to the Latin-1 characters of the same number. Null and empty
 texts have no tokens; no tokens decode to empty bytes.
 """
 
@@ -32,9 +32,12 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 #: The split pattern that belongs to the vocabulary: each match is encoded by itself.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Encoded words that a process keeps, and pairs of tokens whose compatibility it keeps.
+#: Encoded words that a process keeps (as many older ones besides), matches inside words, and pairs of tokens whose compatibility it keeps.
 WORDS = 150_000
+PIECES = 50_000
 PAIRS = 100_000
+#: Bytes of a piece whose tokens are looked up one by one.
+SHORT = 32
 #: Texts that are held in encoded form at once.
 SLICE = 1000
 
@@ -62,7 +65,10 @@ class Encoder:
         self.matches.make_automaton()
         self.split = regex.compile(PATTERN).findall
         self.fits = lru_cache(PAIRS)(self._fits)
+        #: Ids of words after a space, and of matches inside words. Words move from the older ones back when they are met again.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _last_merge(self, token: bytes) -> tuple[int, int]:
         """The two tokens whose merge makes ``token``; twice itself for a single byte."""
@@ -94,34 +100,41 @@ class Encoder:
         rank, fits = self.rank, self.fits
         if piece in rank:
             return [rank[piece]]
-        text = piece.decode("latin-1")
-        # Only one row of tokens has neighbours that all fit; often the longest match at each place gives it.
-        greedy = [token for _, token in self.matches.iter_long(text)]
-        if all(map(fits, greedy, greedy[1:])):
-            return greedy
-        return self._search(text)
-
-    def _search(self, text: str) -> list[int]:
-        """The tokens of ``text``, with steps back where the longest match does not fit."""
-        size, shorter, fits = self.size, self.shorter, self.fits
-        longest = [-1] * len(text)
+        # Looking up a short piece's beginnings takes less time than a run of the automaton.
+        return self._search(piece, None if len(piece) <= SHORT else self._longest(piece))
+
+    def _longest(self, piece: bytes) -> list[int]:
+        """The longest token at each place of ``piece``."""
+        longest = [-1] * len(piece)
         # At one start, later matches end later and so are longer.
-        for end, token in self.matches.iter(text):
-            longest[end + 1 - size[token]] = token
-        dead = bytearray(len(text) + 1)
+        for end, token in self.matches.iter(piece.decode("latin-1")):
+            longest[end + 1 - self.size[token]] = token
+        return longest
+
+    def _search(self, piece: bytes, longest: list[int] | None) -> list[int]:
+        """The tokens of ``piece``, with steps back where the longest match does not fit."""
+        rank, size, shorter, fits = self.rank, self.size, self.shorter, self.fits
+        dead = set()
         out: list[int] = []
-        at, token = 0, longest[0]
+        at, token, last = 0, -1, len(piece)
         while True:
+            if token < 0:
+                if longest:
+                    token = longest[at]
+                else:
+                    end = last
+                    while (token := rank.get(piece[at:end], -1)) < 0:
+                        end -= 1
             end = at + size[token]
-            if not dead[end] and (not out or fits(out[-1], token)):
+            if end not in dead and (not out or fits(out[-1], token)):
                 out.append(token)
-                if end == len(text):
+                if end == last:
                     return out
-                at, token = end, longest[end]
+                at, token = end, -1
             elif shorter[token] >= 0:
                 token = shorter[token]
             else:
-                dead[at] = 1
+                dead.add(at)
                 token = out.pop()
                 at -= size[token]
 
@@ -130,13 +143,13 @@ class Encoder:
         if not text:
             return b""
         first, *rest = words(text)
-        known = self.words
-        if len(known) > WORDS:
-            known.clear()
+        if len(self.words) > WORDS:
+            self.words, self.older = {}, self.words
+        known, older = self.words, self.older
         ids = [self._encode_word(first)]
         for word in rest:
             if (got := known.get(word)) is None:
-                got = known[word] = self._encode_word(" " + word)
+                got = known[word] = older.get(word) or self._encode_word(" " + word)
             ids.append(got)
         return b"".join(ids)
 
@@ -144,8 +157,22 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
     def _encode_word(self, word: str) -> bytes:
-        pieces = [word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else self.split(word)
-        return array("i", [i for piece in pieces for i in self.merge(piece.encode())]).tobytes()
+        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            return self._ids(word)
+        return b"".join(map(self._encode_piece, self.split(word)))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """The ids of one match, which often stands next to other signs elsewhere."""
+        if piece[0] == " " and (got := self.words.get(piece[1:]) or self.older.get(piece[1:])):
+            return got
+        if (got := self.pieces.get(piece)) is None:
+            if len(self.pieces) > PIECES:
+                self.pieces.clear()
+            got = self.pieces[piece] = self._ids(piece)
+        return got
+
+    def _ids(self, piece: str) -> bytes:
+        return array("i", self.merge(piece.encode())).tobytes()
 
 
 def words(text: str) -> list[str]:

@@ -50,3 +50,15 @@ def test_columns(spark, docs, texts, reference):
         assert row.ids == reference.encode_ordinary(text)
         assert bytes(row.back) == text.encode()
     assert docs.where("false").select(vocabulary.encode(F.col("text"))).count() == 0
+
+
+def test_words_are_merged_once(tokens, reference, monkeypatch):
+    """A known word next to other signs, and one met again after the store is full, are not merged anew."""
+    monkeypatch.setattr(bpe, "WORDS", 4)
+    monkeypatch.setattr(bpe, "PIECES", 2)
+    encoder = bpe.Encoder(tokens)
+    merged, merge = [], encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda piece: merged.append(piece) or merge(piece))
+    for text in ("a zyxwvut b c d e", "a zyxwvut!! zyxwvut", "f g h i", "a zyxwvut 12 l'm", "a zyxwvut?"):
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == reference.encode_ordinary(text)
+    assert merged.count(b" zyxwvut") == 1
