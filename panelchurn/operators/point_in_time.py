@@ -9,11 +9,16 @@ Each customer and date has a few versions: the line that won before each
 deadline. Lines are reduced to these before the shuffle, so an account with many
 lines per month costs no more than others. A customer's versions then form one
 array, whose size depends on the calendar alone, and each month looks up the
-versions valid at its own deadline there: one pass serves all months.
+versions valid at its own deadline there: one pass serves all months. Where the
+lines before a month came in time, these are its neighbours in the array; only
+other months search it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +36,13 @@ def known_versions(raw: DataFrame) -> DataFrame:
     """The lines that won before each deadline: ``date``, typed columns and ``since``, the first month that knows the line.
 
     A line counts for a month if it is loaded before the second month after it begins.
+    No month before a line's own asks for it, so lines in time share one version, whose ``since`` is their own month.
     """
+    since = F.greatest(month_number("loaded_at") - 1, month_number("date"))
     line = F.struct("loaded_at", "record_id", F.col("issuing_value").alias("issuing_date"), "plan_type",
                     nan_to_null("transaction_amount").alias("transaction_amount"), "churn")
     checked = panel.valid_rows(panel.check_rows(raw)).withColumn("date", F.col("date_value"))
-    return checked.groupBy("customer_id", "date", (month_number("loaded_at") - 1).alias("since")).agg(
+    return checked.groupBy("customer_id", "date", since.alias("since")).agg(
         F.max(line).alias("line")).select("customer_id", "date", "since", "line.*")
 
 
@@ -54,14 +61,21 @@ def point_in_time_features(raw: DataFrame, index: DataFrame) -> DataFrame:
         early = F.filter(versions, lambda v: v["since"] <= month)
         return F.filter(early, lambda v, i: F.coalesce(F.get(early, i + 1)["date"] != v["date"], F.lit(True)))
 
-    def row(last: Column) -> Column:
-        """The features of a date, given its last version, whose label is today's."""
-        own = F.filter("all", lambda v: (v["date"] == last["date"]) & (v["since"] <= last["own"]))
-        before = known(F.filter("all", lambda v: v["date"] < last["date"]), last["own"])
-        return F.struct(F.get(own, F.size(own) - 1).alias("own"), F.slice(F.reverse(before), 1, TRAILING_ROWS).alias("before"), last["churn"].alias("churn"))
-
-    latest = F.filter("all", lambda v, i: F.coalesce(F.get("all", i + 1)["date"] != v["date"], F.lit(True)))
-    rows = history.select("customer_id", F.inline(F.transform(latest, row))).where(F.col("own").isNotNull())
+    def in_time(version: Column) -> Column:
+        return version["since"] == version["own"]
+
+    def row(own: Column, i: Column) -> Column:
+        """The features of a date, given its version in time, which is its first; the label is today's."""
+        previous = [F.get("all", i - back) for back in range(1, TRAILING_ROWS + 1)]
+        all_in_time = reduce(and_, (p.isNull() | in_time(p) for p in previous))
+        before = known(F.filter("all", lambda v: v["date"] < own["date"]), own["own"])
+        corrected = F.get("all", i + 1)["date"] == own["date"]
+        return F.struct(
+            own.alias("own"),
+            F.when(all_in_time, F.array(*previous)).otherwise(F.slice(F.reverse(before), 1, TRAILING_ROWS)).alias("before"),
+            F.when(corrected, F.element_at(F.filter("all", lambda v: v["date"] == own["date"]), -1)["churn"]).otherwise(own["churn"]).alias("churn"))
+
+    rows = history.select("customer_id", F.inline(F.transform("all", lambda v, i: F.when(in_time(v), row(v, i))))).where(F.col("own").isNotNull())
     trailing = {}
     for base in WINDOW_BASES:
         trailing |= trailing_of(base, [F.get("before", F.lit(i))[base].cast("double") for i in range(TRAILING_ROWS)])
