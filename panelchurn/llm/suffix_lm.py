@@ -13,8 +13,9 @@ those of the shortest contexts, which every part gets. The chances travel back
 to the blocks that asked for them.
 
 Texts are read once into blocks: distinct words, and each text as positions in
-that list. Counting words then moves one row per distinct word and block, and
-both models score a block where it lies.
+that list. Words are counted like contexts: each block's distinct words move once,
+in packed lists by the word's checksum, and only their totals travel back. Both
+models score a block where it lies.
 
 Texts are their words in lower case (A-Z only) and an end mark. Null and empty
 texts are the end mark alone. Rows without an id are scored like others.
@@ -22,10 +23,12 @@ texts are the end mark alone. Rows without an id are scored like others.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +53,8 @@ BLOCK_SCHEMA = """block long, ids array<long>, held_out array<boolean>, sizes ar
     words array<binary>, counts array<int>"""
 SCORE_SCHEMA = "id long, held_out boolean, n_tokens long, n_known long, base_sum double, score double"
 LIST_SCHEMA = "part int, block long, size int, grams binary, counts binary"
+WORD_SCHEMA = "part int, block long, size int, bytes int, words binary, counts binary"
+TOTAL_SCHEMA = "part int, block long, totals binary, n_distinct long"
 CHANCE_SCHEMA = "part int, block long, chances binary"
 
 
@@ -142,23 +147,29 @@ def grams(texts: list[bytes]) -> np.ndarray:
     return result[inside[DEPTH:]]
 
 
-def _added(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams in order, with the sums of their counts."""
+def _added(lists: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order, with the sums of their counts. Empties ``lists``, so that their memory is free while sorting."""
+    grams, counts = map(np.concatenate, zip(*lists))
+    lists.clear()
     order = np.argsort(grams, kind="stable")  # fast where sorted lists follow each other
     grams = grams[order]
+    counts = counts[order]
+    del order
     first = np.flatnonzero(np.concatenate([np.ones(min(len(grams), 1), bool), grams[1:] != grams[:-1]]))
-    return grams[first], np.add.reduceat(counts[order], first) if len(first) else counts
+    return grams[first], np.add.reduceat(counts, first, dtype=counts.dtype) if len(first) else counts
 
 
-def _merged(lists: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of grams and counts as one; few are held at a time."""
-    known, waiting, size = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], 0
-    for own in lists:
-        waiting.append(own)
-        size += len(own[0])
-        if size > max(len(known[0]), 1_000_000):
-            known, waiting, size = _added(*map(np.concatenate, zip(known, *waiting))), [], 0
-    return _added(*map(np.concatenate, zip(known, *waiting))) if waiting else known
+def _merged(lists: Iterator[tuple[np.ndarray, np.ndarray]], kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of grams and counts as one, with counts of a ``kind``; few are held at a time."""
+    held, known, size = [(np.zeros(0, np.uint64), np.zeros(0, kind))], 0, 0
+    for grams, counts in lists:
+        held.append((grams, counts.astype(kind)))
+        size += len(grams)
+        if size > max(known, 1_000_000):
+            del grams, counts
+            held.append(_added(held))
+            known, size = len(held[0][0]), 0
+    return _added(held) if len(held) > 1 else held[0]
 
 
 def _block_grams(batch: pa.RecordBatch, row: int, only_roots: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +183,7 @@ def _block_grams(batch: pa.RecordBatch, row: int, only_roots: bool = False) -> t
             others = np.unique(own[~counted])
             yield others, np.zeros(len(others), np.int64)
 
-    return _merged(lists())
+    return _merged(lists(), np.int32)  # a block's own counts are small
 
 
 def _part(grams: np.ndarray, parts: int) -> np.ndarray:
@@ -190,7 +201,7 @@ def _count_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             roots, counts = _block_grams(batch, row, only_roots=True)
-            yield pa.RecordBatch.from_arrays([pa.array(roots.view(np.int64)), pa.array(counts)], ["gram", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(roots.view(np.int64)), pa.array(counts, pa.int64())], ["gram", "n"])
 
 
 def chances(grams: np.ndarray, counts: np.ndarray, before: np.ndarray, depths: range) -> np.ndarray:
@@ -215,14 +226,13 @@ def chances(grams: np.ndarray, counts: np.ndarray, before: np.ndarray, depths: r
     return before
 
 
-def gram_chances(blocks: DataFrame) -> DataFrame:
+def gram_chances(blocks: DataFrame, parts: int) -> DataFrame:
     """For each block, ``chances``: by part of the tree, log10 of the probabilities of the block's distinct grams."""
     spark = blocks.sparkSession
-    parts = PARTS + blocks.count()
     texts = blocks.select("block", "held_out", "sizes", "tokens", "words")
     counted = texts.mapInArrow(_count_roots, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     # At most 256 ** 3 of them, whatever the corpus.
-    roots, counts = _added(counted["gram"].to_numpy(np.int64).view(np.uint64), counted["n"].to_numpy(np.int64))
+    roots, counts = _added([(counted["gram"].to_numpy(np.int64).view(np.uint64), counted["n"].to_numpy(np.int64))])
     shared = spark.sparkContext.broadcast((roots, chances(roots, counts, np.full(len(roots), 1 / 256), range(ROOT_DEPTH + 1))))
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,16 +268,21 @@ def gram_chances(blocks: DataFrame) -> DataFrame:
     return parted.groupBy("block").agg(F.collect_list(F.struct("part", "chances")).alias("chances"), F.lit(parts).alias("parts"))
 
 
-def _tree_scores(batch: pa.RecordBatch, row: int) -> np.ndarray:
-    """log10 of the probability of each text of a block, from the block's ``chances``."""
-    distinct, _ = _block_grams(batch, row)
-    part = _part(distinct, batch.column("parts")[row].as_py())
+def _gathered(part: np.ndarray, lists: pa.Array, name: str, kind: type) -> np.ndarray:
+    """One value for each entry of ``part``, from packed lists of the values of each part."""
     order, sizes = np.argsort(part, kind="stable"), np.bincount(part)
-    chance = np.empty(len(distinct), np.float32)
     begin = np.cumsum(sizes) - sizes
-    for own in batch.column("chances")[row].values:
+    out = np.empty(len(part), kind)
+    for own in lists:
         at = own["part"].as_py()
-        chance[order[begin[at] : begin[at] + sizes[at]]] = _unpacked(own["chances"].as_buffer(), sizes[at], np.float32)
+        out[order[begin[at] : begin[at] + sizes[at]]] = _unpacked(own[name].as_buffer(), sizes[at], kind)
+    return out
+
+
+def _tree_scores(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    """log10 of the probability of each text of a block, from the block's ``chances``."""
+    distinct, _ = _block_grams(batch, row)
+    chance = _gathered(_part(distinct, batch.column("parts")[row].as_py()), batch.column("chances")[row].values, "chances", np.float32)
     score = np.zeros(len(batch.column("sizes")[row]))
     for numbers, lengths, own in _text_grams(batch, row):
         found, place = np.unique(own, return_inverse=True)
@@ -276,15 +291,51 @@ def _tree_scores(batch: pa.RecordBatch, row: int) -> np.ndarray:
     return score
 
 
-def word_counts(blocks: DataFrame) -> DataFrame:
-    """For each block, how often all learnt texts hold each of its words; ``n_first`` adds up to the number of distinct words."""
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "word"))
-    every = "over (partition by word.words)"
-    counted = words.select(
-        "block", "at", F.expr(f"sum(word.counts) {every}").alias("n"), F.expr(f"min(block) {every} = block").alias("first"))
-    return counted.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("at", "n"))).alias("known"),
-        F.count_if(F.col("first") & (F.col("n") > 0)).alias("n_first"))
+def _word_part(words: list[bytes], parts: int) -> np.ndarray:
+    return (np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % np.uint32(parts)).astype(np.int32)
+
+
+def _word_lists(parts: int):
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, counts = batch.column("words")[row].as_py(), batch.column("counts")[row].values.to_numpy()
+                part = _word_part(words, parts)
+                order = np.argsort(part, kind="stable")
+                found, begin = np.unique(part[order], return_index=True)
+                own = np.split(order, begin[1:])
+                joined = [b" ".join([words[at] for at in places.tolist()]) for places in own]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found), pa.array([batch.column("block")[row].as_py()] * len(found)),
+                    pa.array([len(places) for places in own], pa.int32()), pa.array([len(j) for j in joined], pa.int32()),
+                    pa.array([pa.compress(j, "zstd", asbytes=True) for j in joined], pa.binary()),
+                    pa.array([_packed(counts[places]) for places in own], pa.binary()),
+                ], ["part", "block", "size", "bytes", "words", "counts"])
+
+    return lists
+
+
+def _word_totals(table: pa.Table) -> pa.Table:
+    """For each block's list of words in one part, their counts over all blocks; the first row has the number of words that occur."""
+    sizes = table["size"].to_pylist()
+    words = pa.chunked_array([
+        pa.array(pa.decompress(packed.as_buffer(), size.as_py(), "zstd", asbytes=True).split(b" "), pa.binary())
+        for packed, size in zip(table["words"], table["bytes"])])
+    place = pc.dictionary_encode(words).unify_dictionaries().combine_chunks().indices.to_numpy()
+    counts = np.concatenate([_unpacked(packed.as_buffer(), size) for packed, size in zip(table["counts"], sizes)])
+    totals = np.bincount(place, counts).astype(np.int64)
+    lists = np.split(totals[place], np.cumsum(sizes)[:-1])
+    return pa.table([
+        table["part"], table["block"], pa.array([_packed(own) for own in lists], pa.binary()),
+        pa.array([np.count_nonzero(totals), *[0] * (len(sizes) - 1)], pa.int64()),
+    ], ["part", "block", "totals", "n_distinct"])
+
+
+def word_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """For each block, ``totals``: by part, how often all learnt texts hold its words; ``n_distinct`` adds up to the number of distinct words."""
+    lists = blocks.select("block", "words", "counts").mapInArrow(_word_lists(parts), WORD_SCHEMA)
+    return lists.groupBy("part").applyInArrow(_word_totals, TOTAL_SCHEMA).groupBy("block").agg(
+        F.collect_list(F.struct("part", "totals")).alias("totals"), F.sum("n_distinct").alias("n_distinct"))
 
 
 def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,7 +344,8 @@ def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             sizes = batch.column("sizes")[row].values.to_numpy()
             starts = np.cumsum(sizes) - sizes
-            counts = batch.column("known")[row].values.field("n").to_numpy()
+            part = _word_part(batch.column("words")[row].as_py(), batch.column("parts")[row].as_py())
+            counts = _gathered(part, batch.column("totals")[row].values, "totals", np.int64)
             tokens = _unpacked(batch.column("tokens")[row].as_buffer(), sizes.sum())
             yield pa.RecordBatch.from_arrays([
                 batch.column("ids")[row].values, batch.column("held_out")[row].values, pa.array(sizes, pa.int64()),
@@ -313,11 +365,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     path = new_run_folder(spark, "text-blocks")
     text_blocks(docs, held_out, id_column, text).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
-    known = word_counts(blocks).checkpoint()
-    distinct = known.agg(F.sum("n_first")).first()[0] or 0
+    parts = PARTS + blocks.count()
+    known = word_counts(blocks, parts).checkpoint()
+    distinct = known.agg(F.sum("n_distinct")).first()[0] or 0
     tokens = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c))).first()[0] or 0
 
-    joined = blocks.drop("counts").join(known.drop("n_first"), "block").join(gram_chances(blocks), "block")
+    joined = blocks.drop("counts").join(known.drop("n_distinct"), "block").join(gram_chances(blocks, parts), "block")
     scored = joined.mapInArrow(_scores, SCORE_SCHEMA)
     base = F.col("base_sum") - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))
     return scored.select(

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +96,25 @@ def test_no_rows_and_nothing_to_learn_from(docs, no_docs):
     row = score_texts(docs.where("doc_id = 3"), F.lit(True)).first()
     assert (row.train_tokens, row.n_known, row.n_tokens) == (0, 0, 2)
     assert row.score == pytest.approx(-4 * math.log10(256), rel=1e-5)
+
+
+def test_words_move_in_one_list_for_each_block_and_part(spark):
+    words = [f"word{i}" for i in range(3000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i % 2 :: 2])) for i in range(8)], "doc_id long, text string").repartition(4)
+    blocks = suffix_lm.text_blocks(docs, F.lit(False)).localCheckpoint()
+    counted = suffix_lm.word_counts(blocks, 5).collect()
+    assert sum(r["n_distinct"] for r in counted) == 3001
+    assert len(counted) == blocks.count() and all(len(r["totals"]) <= 5 for r in counted)
+
+
+def test_merging_frees_the_lists_it_has_read():
+    rng = np.random.default_rng(1)
+    size = 500_000
+    tracemalloc.start()
+    try:
+        grams, counts = suffix_lm._merged((rng.integers(0, 2**63, size, np.uint64), np.ones(size, np.int64)) for _ in range(2))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.sum() == 2 * size and (np.diff(grams) > 0).all()
+    assert peak < 58 * 2 * size
